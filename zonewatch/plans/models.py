@@ -173,12 +173,14 @@ def baseline_probability_metrics(spark: SparkSession, data_dir: str) -> DataFram
     return M.probability_metrics(test, LABEL, "_p")
 
 
-def save_models(land: Landing, folder: str) -> dict[str, str]:
-    """Fit both classifiers (scaler included) and save them under ``folder``."""
+def save_models(land: Landing, folder: str, types: tuple[str, ...] = ("rf", "keras")) -> dict[str, str]:
+    """Fit the classifiers (scaler included) and save them under ``folder``."""
     _, train, _, weights = _split(land)
-    paths = {"rf": f"{folder}/rf", "keras": f"{folder}/keras"}
-    fit_forest(train, weights).write().overwrite().save(paths["rf"])
-    fit_network(train, weights).write().overwrite().save(paths["keras"])
+    fitters = {"rf": fit_forest, "keras": fit_network}
+    paths = {}
+    for t in types:
+        paths[t] = f"{folder}/{t}"
+        fitters[t](train, weights).write().overwrite().save(paths[t])
     return paths
 
 
@@ -213,7 +215,7 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str, model_type: str = "rf
         raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_TYPES)}")
     folder = model_dir or work_dir(spark, "risk-models")
     if model_dir is None:
-        save_models(land, folder)
+        save_models(land, folder, (model_type,))
     return risk_scores(labelled(land).drop("split"), folder, model_type)
 
 
