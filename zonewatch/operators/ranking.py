@@ -30,3 +30,21 @@ def running_totals(df: DataFrame, group: list[str], order: list[str | Column], v
     out = local.join(F.broadcast(offsets), ["_pid", *group])
     out = out.withColumns({f"{v}_cum": F.col(f"_loc_{v}") + F.col(f"_off_{v}") for v in values})
     return out.drop("_pid", *[f"_loc_{v}" for v in values], *[f"_off_{v}" for v in values])
+
+
+def running_max_before(df: DataFrame, order: list[str | Column], value: str, out: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: the maximum of ``value`` over all rows strictly before
+    each row in ``order`` (NULL when none), using range partitions and
+    per-partition maxima instead of one global window."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_loc", F.max(value).over(w))
+    totals = ranged.groupBy("_pid").agg(F.max(value).alias("_tot"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the window over partition totals is bounded.
+    offsets = totals.select("_pid", F.max("_tot").over(before).alias("_off"))
+    joined = local.join(F.broadcast(offsets), "_pid")
+    return joined.withColumn(out, F.greatest("_loc", "_off")).drop("_pid", "_loc", "_off")

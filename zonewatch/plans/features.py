@@ -15,6 +15,7 @@ from ..operators import proximity as X
 from ..operators import series as S
 from ..sources import attributes as A
 from .context import Landing
+from .ingest import SITREP_PANEL_CTE
 
 # The training window of the raw training table, both ends included.
 TRAINING_START = dt.date(2026, 5, 14)
@@ -259,3 +260,48 @@ def supervised_frame(land: Landing) -> DataFrame:
 def supervised_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled zone-day table: cases, case age, density, epicentre minutes."""
     return supervised_frame(Landing(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB oracles over the landing tables, built on the panel CTE.
+
+EPIDEMIC_CURVE_SQL = "WITH " + SITREP_PANEL_CTE + """
+SELECT date, sum(new_confirmed_cases) AS new_confirmed_cases, sum(new_suspected_cases) AS new_suspected_cases
+FROM sitrep_panel GROUP BY date"""
+
+CASE_FATALITY_TREND_SQL = "WITH " + SITREP_PANEL_CTE + """
+, daily AS (SELECT date, sum(cumulative_confirmed_deaths) AS deaths, sum(cumulative_confirmed_cases) AS cases
+            FROM sitrep_panel GROUP BY date)
+SELECT date, deaths, cases, CASE WHEN cases <> 0 THEN deaths / cases END AS cfr,
+       date = (SELECT max(date) FROM daily) AS is_latest FROM daily"""
+
+FIRST_CASE_DATE_SQL = "WITH " + SITREP_PANEL_CTE + """
+SELECT zone, min(date) AS first_case_date FROM sitrep_panel WHERE cumulative_confirmed_cases > 0 GROUP BY zone"""
+
+LATEST_VALUE_PER_ZONE_SQL = "WITH " + SITREP_PANEL_CTE + """
+SELECT zone, max(date) AS date, arg_max(cumulative_confirmed_cases, date) AS value
+FROM sitrep_panel WHERE cumulative_confirmed_cases IS NOT NULL GROUP BY zone"""
+
+TOP_ZONES_BY_CASES_SQL = "WITH " + SITREP_PANEL_CTE + """
+, latest AS (SELECT zone, max(date) AS date, arg_max(cumulative_confirmed_cases, date) AS value
+             FROM sitrep_panel WHERE cumulative_confirmed_cases IS NOT NULL GROUP BY zone)
+SELECT CAST(row_number() OVER (ORDER BY value DESC, zone) AS INTEGER) AS rank, zone, date, value
+FROM latest ORDER BY value DESC, zone LIMIT 15"""
+
+ACTIVE_ZONES_PER_DATE_SQL = "WITH " + SITREP_PANEL_CTE + """
+SELECT date, zone, CAST(count(*) OVER (PARTITION BY date) AS BIGINT) AS n_active
+FROM sitrep_panel WHERE cumulative_suspected_cases > 0"""
+
+CUMULATIVE_TO_DAILY_SQL = "WITH " + SITREP_PANEL_CTE + """
+SELECT zone, date, cumulative_suspected_cases,
+       greatest(coalesce(cumulative_suspected_cases - lag(cumulative_suspected_cases) OVER w, 0), 0) AS new_suspected
+FROM sitrep_panel WHERE cumulative_suspected_cases IS NOT NULL
+WINDOW w AS (PARTITION BY zone ORDER BY date)"""
+
+TABLE_SUMMARY_SQL = "WITH " + SITREP_PANEL_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT zone) AS BIGINT) AS n_zones,
+       min(date) AS min_date, max(date) AS max_date,
+       CAST(count(new_suspected_cases) AS BIGINT) AS target_rows,
+       CAST(count(DISTINCT CASE WHEN """ + " OR ".join(f"{m} IS NOT NULL" for m in P.SITREP_METRICS) + """
+                  THEN zone END) AS BIGINT) AS zones_with_data
+FROM sitrep_panel"""
