@@ -1,0 +1,75 @@
+"""Bucketed state tables with per-bucket rewrites and a published version.
+
+State is kept as Parquet partitioned by a zone bucket.  A micro-batch
+rewrites only the buckets of the zones it touches (dynamic partition
+overwrite, staged first because Spark cannot overwrite a path it reads),
+then records the batch id in a small version file written by rename, which
+readers use to know the last consistent version.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 64
+
+
+def bucket(zone: F.Column, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(zone), F.lit(buckets)).cast("int")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def rewrite_buckets(df: DataFrame, path: str, staging: str) -> None:
+    """Replace the bucket partitions present in ``df`` under ``path``."""
+    df.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    spark = df.sparkSession
+    staged = spark.read.parquet(staging)
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def publish(spark: SparkSession, folder: str, batch_id: int, extra: dict | None = None) -> None:
+    """Record ``batch_id`` as the published version (write, then rename)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    final = jvm.org.apache.hadoop.fs.Path(f"{folder}/_version.json")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/_version.json.{batch_id}.tmp")
+    fs = final.getFileSystem(conf)
+    out = fs.create(tmp, True)
+    out.write(bytearray(json.dumps({"batch_id": batch_id, **(extra or {})}).encode("utf-8")))
+    out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    fs.rename(tmp, final)
+
+
+def local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def version(folder: str) -> dict | None:
+    p = os.path.join(local(folder), "_version.json")
+    if not os.path.exists(p):
+        return None
+    with open(p) as fh:
+        return json.load(fh)
