@@ -49,8 +49,9 @@ def strip_accents(c: Column) -> Column:
     out = c
     for ch, ascii_part in expansions:
         out = F.replace(out, F.lit(ch), F.lit(ascii_part))
-    out = F.translate(out, matching, replacement)
-    return F.regexp_replace(out, r"[^\x00-\x7F]", "")
+    out = F.regexp_replace(F.translate(out, matching, replacement), r"[^\x00-\x7F]", "")
+    # Plain ASCII text, the common case, skips the translation entirely.
+    return F.when(c.rlike(r"[^\x00-\x7F]"), out).otherwise(c)
 
 
 def trim_junk(c: Column) -> Column:
@@ -66,15 +67,13 @@ def drop_bom(c: Column) -> Column:
 def title_case_runs(c: Column) -> Column:
     """Upper-case the first letter of every maximal run of ASCII letters and
     lower-case the rest, leaving every other character as it is
-    (``BILI (BAS-UELE)`` -> ``Bili (Bas-Uele)``)."""
-    runs = F.regexp_extract_all(c, F.lit(r"[A-Za-z]+|[^A-Za-z]+"), F.lit(0))
-    cased = F.transform(
-        runs,
-        lambda r: F.when(r.rlike("^[A-Za-z]"),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-        .otherwise(r),
-    )
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
+    (``BILI (BAS-UELE)`` -> ``Bili (Bas-Uele)``).
+
+    ``initcap`` starts words only after spaces, so a space is inserted after
+    every non-letter, ``initcap`` applied, and the inserted spaces removed.
+    """
+    spaced = F.regexp_replace(c, "([^A-Za-z])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), "([^A-Za-z]) ", "$1")
 
 
 def fold_zone(c: Column, drop_phrase: bool = True) -> Column:

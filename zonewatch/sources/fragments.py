@@ -78,6 +78,21 @@ def response_indicator(path: Column) -> Column:
     return F.regexp_replace(stem, r"^public_health_response__", "")
 
 
+def zone_spellings(lines: DataFrame) -> DataFrame:
+    """(zone_raw, zone): the canonical name of each distinct raw spelling.
+
+    Spellings are bounded by geography, not by volume, so folding them once
+    and joining back replaces a per-line string rewrite with a hash lookup
+    (broadcast at run time when the map is small).
+    """
+    raw = lines.select("zone_raw").filter(F.col("zone_raw").isNotNull()).distinct()
+    return raw.select("zone_raw", fold_zone(F.col("zone_raw")).alias("zone"))
+
+
+def _with_zone(data: DataFrame) -> DataFrame:
+    return data.join(zone_spellings(data), "zone_raw", "left")
+
+
 def parse_sitrep(lines: DataFrame) -> DataFrame:
     """Typed long rows of every data line of an accepted sitrep file.
 
@@ -86,9 +101,8 @@ def parse_sitrep(lines: DataFrame) -> DataFrame:
     de-duplicate, while latest-wins aggregations need not.
     """
     data, _, _ = _split(lines, SITREP_HEADER_ZONE, SITREP_HEADER_DATE, "metric", sitrep_metric(F.col("path")))
-    return data.select(
-        "path", "line_no", "metric",
-        fold_zone(F.col("zone_raw")).alias("zone"),
+    return _with_zone(data).select(
+        "path", "line_no", "metric", "zone",
         parse_report_day(F.col("date_raw")).alias("date"),
         parse_count(F.col("value_raw")).alias("value"),
         "received_at", "batch_id", "date_raw",
@@ -100,9 +114,8 @@ def parse_response(lines: DataFrame) -> DataFrame:
     value kept as trimmed text."""
     data, _, _ = _split(lines, RESPONSE_HEADER_ZONE, RESPONSE_HEADER_DATE, "indicator",
                         response_indicator(F.col("path")))
-    return data.select(
-        "path", "line_no", "indicator",
-        fold_zone(F.col("zone_raw")).alias("zone"),
+    return _with_zone(data).select(
+        "path", "line_no", "indicator", "zone",
         parse_report_day(F.col("date_raw")).alias("date"),
         F.trim(F.col("value_raw")).alias("value"),
         "received_at", "batch_id",
