@@ -84,3 +84,14 @@ def test_response_fragments_without_headers(spark):
     assert panel["Goma"]["date"] == dt.date(2026, 1, 1) and panel["Goma"]["coordination"] == "yes"
     assert panel["Goma"]["community_engagement"] is None
     assert panel["Beni"]["date"] == dt.date(2026, 1, 2) and panel["Beni"]["coordination"] is None
+
+
+def test_daily_build_publishes_together(spark, small_dir, tmp_path):
+    from zonewatch.plans.features import daily_feature_build, run_daily_feature_build
+    from zonewatch.sources.sinks import read_published
+
+    out = str(tmp_path / "published")
+    audit = run_daily_feature_build(spark, small_dir, out, csv=False).collect()
+    assert [r["step"] for r in audit][0] == "raw"
+    final = read_published(spark, out, "training_table_final")
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, daily_feature_build(spark, small_dir).collect()))

@@ -305,3 +305,34 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT zone) AS BIGINT)
        CAST(count(DISTINCT CASE WHEN """ + " OR ".join(f"{m} IS NOT NULL" for m in P.SITREP_METRICS) + """
                   THEN zone END) AS BIGINT) AS zones_with_data
 FROM sitrep_panel"""
+
+
+def stage_audit(steps: list) -> DataFrame:
+    """Rows and columns after each cleaning step (one count per step)."""
+    spark = steps[0][1].sparkSession
+    rows = [(i, name, df.count(), len(df.columns)) for i, (name, df) in enumerate(steps)]
+    return spark.createDataFrame(rows, "step_no int, step string, n_rows bigint, n_columns int")
+
+
+def run_daily_feature_build(spark: SparkSession, data_dir: str, out_dir: str, csv: bool = True) -> DataFrame:
+    """The daily job with its sinks.
+
+    Reads every fragment family with declared schemas, fails on a twin or
+    diagonal check, writes the panel, the quarantine, the national table,
+    the raw and the final training tables as one published version (CSV
+    copies with headers when ``csv``), and returns the stage audit.
+    """
+    from ..sources.sinks import publish_together
+
+    land = Landing(spark, data_dir)
+    raw = training_frame(land).persist()
+    steps: list = [("raw", raw)]
+    final = final_training(raw, audit=steps).persist()
+    publish_together({
+        "sitrep_panel": land.panel,
+        "undated_rows": P.undated_rows(land.sitrep),
+        "national_rows": P.national_rows(land.sitrep),
+        "training_table": raw,
+        "training_table_final": final,
+    }, out_dir, csv=csv)
+    return stage_audit(steps)
