@@ -39,3 +39,22 @@ def test_change_classification(spark):
     got = {r["zone"]: (r["old_value"], r["new_value"], r["status"])
            for r in I.classify_changes(I.winners(hist), upd).collect()}
     assert got == {"Z": (1.0, 5.0, "changed"), "Y": (2.0, 2.0, "unchanged"), "X": (None, 3.0, "new")}
+
+
+def test_late_arrivals_brute_force(spark, small_dir):
+    parsed = P.zone_day_rows(Landing(spark, small_dir).sitrep)
+    got = {r["batch_id"]: r for r in I.late_arrivals(parsed).collect()}
+    lines = parsed.select("batch_id", "path", "line_no", "date", "received_at").collect()
+    by_batch = {}
+    for r in lines:
+        by_batch.setdefault(r["batch_id"], []).append(r)
+    assert set(got) == set(by_batch)
+    for b, rows in by_batch.items():
+        first = min(r["received_at"] for r in rows)
+        earlier = [r["date"] for r in lines if r["received_at"] < first]
+        mark = max(earlier) if earlier else None
+        distinct = {(r["path"], r["line_no"]): r for r in rows}.values()
+        assert got[b]["mark"] == mark
+        assert got[b]["n_lines"] == len(distinct)
+        assert got[b]["n_late"] == (sum(1 for r in distinct if r["date"] <= mark) if mark else 0)
+        assert got[b]["max_lag_days"] == max((r["received_at"].date() - r["date"]).days for r in distinct)

@@ -4,6 +4,11 @@ A window ordered over a whole table runs in one task.  Here the rows are
 range-partitioned on the order, each range is summed locally, and the
 per-range totals — one row per partition and group, a size bounded by the
 partition count — give each range its starting offset.
+
+Range bounds come from sampling, so the partitioned rows are materialised
+once with ``checkpoint`` (in the shared ``spark.checkpoint.dir``) before the
+local sums and the totals are taken from them; both then see the same
+partition of every row.
 """
 
 from __future__ import annotations
@@ -12,6 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    from ..session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_totals(df: DataFrame, group: list[str], order: list[str | Column], values: list[str],
                    partitions: int | None = None) -> DataFrame:
     """Adds ``<v>_cum``: the inclusive running sum of each value column within
@@ -19,7 +31,7 @@ def running_totals(df: DataFrame, group: list[str], order: list[str | Column], v
     arbitrary but consistent order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _materialised(df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()))
     w = (Window.partitionBy("_pid", *group).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumns({f"_loc_{v}": F.sum(v).over(w) for v in values})
@@ -39,7 +51,7 @@ def running_max_before(df: DataFrame, order: list[str | Column], value: str, out
     per-partition maxima instead of one global window."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _materialised(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_loc", F.max(value).over(w))
     totals = ranged.groupBy("_pid").agg(F.max(value).alias("_tot"))
