@@ -132,8 +132,9 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 30, count_column: str
     count as copies of each other; rows without an id come before all others.
     """
     names = stored(_names(docs, min_words), "line-runs")
-    first = (names.groupBy("name").agg(F.min("run_id").alias("first"), F.max("run_id").alias("last"))
-             .where("first < last").select("name", "first"))
+    # stored, so that the join reads two plain shuffles and a passage of very many documents can be split
+    first = stored(names.groupBy("name").agg(F.min("run_id").alias("first"), F.max("run_id").alias("last"))
+                   .where("first < last").select("name", "first"), "line-runs-first")
     later = (names.join(first, "name").where("run_id > first")
              .groupBy("run_id").agg(F.collect_set("name").alias("later_names")))
     columns = [c for c in docs.columns if c != count_column]

@@ -118,7 +118,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
     lengths = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # capacity rows at most
     plan = spark.createDataFrame(packing_plan(lengths, capacity), PLAN)
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    shift = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
+    shift = stored(counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift")),
+                   "packing-shifts")
     ranked = pieces.join(shift, ["length", "task"]).withColumn("rank", F.col("place") + F.col("shift")).alias("p")
     plan = F.broadcast(plan).alias("plan")  # a few rows per length
     at = F.col("rank") - F.col("first")

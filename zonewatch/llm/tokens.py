@@ -27,7 +27,7 @@ class PieceTokenizer:
     emptied and filled anew.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 1_000_000):
+    def __init__(self, path: str, spaces: bool, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -99,8 +99,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, damping: float = 0.85, thresh
              for k, v in (("trust", "allow"), ("distrust", "block"))}
     seeds = ruled.groupBy("host").agg(*(v.alias(k) for k, v in share.items()))
     ranks = spread(seeds, stored(host_links(pages), "host-links"), damping)
-    bad = F.coalesce(F.col("distrust") - F.col("trust"), F.lit(0.0)) > threshold * (1 - damping)
-    return ruled.join(ranks, "host", "left").select(
+    # one stored row per host and a single join, which can be split for a host with very many pages
+    hosts = stored(counts.join(by_host, "host", "left").join(ranks, "host", "left").select(
+        "host", "rules", F.coalesce("trust", F.lit(0.0)).alias("trust"),
+        F.coalesce("distrust", F.lit(0.0)).alias("distrust")), "url-host-verdicts")
+    bad = F.col("distrust") - F.col("trust") > threshold * (1 - damping)
+    return urls.join(hosts, "host").select("page_id", "host", "path", first.alias("found"), "trust", "distrust").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce("found.says", F.when(bad, "block").otherwise("allow")).alias("verdict"),
-        F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
+        F.coalesce("found.says", F.when(bad, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")
