@@ -60,9 +60,8 @@ class FMIndex:
     def search(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the suffix array that start with each pattern, as half-open ranges."""
         low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.stored), np.int64)
-        top = int(patterns.max(initial=0)) + 1
-        if top >> self.bits:  # symbols that the shard doesn't have
-            high[(patterns + 1 >= 1 << self.bits).any(axis=1)] = 0
+        used = np.arange(patterns.shape[1]) < lengths[:, None]
+        high[(used & (patterns + 1 >= 1 << self.bits)).any(axis=1)] = 0  # symbols that the shard doesn't have
         for back in range(1, patterns.shape[1] + 1):
             live = np.flatnonzero((lengths >= back) & (low < high))
             symbol = patterns[live, lengths[live] - back].astype(np.int64) + 1
