@@ -16,6 +16,8 @@ import numpy as np
 
 #: White space on whose meaning Python and the tokenizers may differ.
 UNUSUAL_SPACE = "\x1c\x1d\x1e\x1f\x85"
+#: Marks that are tokens of their own behind a letter.
+MARKS = ".,;:!?"
 
 
 class PieceTokenizer:
@@ -23,11 +25,11 @@ class PieceTokenizer:
 
     ``spaces`` tells whether the tokenizer keeps white space in its tokens
     (byte-level vocabularies) or drops it (vocabularies of whole words).
-    ``limit`` bounds the pieces that are remembered; beyond it the memory is
-    emptied and filled anew.
+    ``limit`` bounds the pieces that are remembered: at half of it a new
+    memory is begun, into which pieces of the old one move when they are used.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 800_000):
+    def __init__(self, path: str, spaces: bool, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -36,6 +38,7 @@ class PieceTokenizer:
         self.spaces = spaces
         self.limit = limit
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -57,18 +60,42 @@ class PieceTokenizer:
             return None
         return body if piece.startswith(" ") else piece if piece.startswith("\n") else " " + piece
 
+    def _parts(self, piece: str) -> tuple[str, str] | None:
+        """Two pieces with the same ids: a word, in lower case if case doesn't matter, and the marks behind it."""
+        word = piece.rstrip(MARKS)
+        if not (word[-1:].isalpha() and word[-1] < "\u0250"):
+            return None
+        marks = piece[len(word):]
+        if self.spaces:
+            return (word, " " + marks) if marks else None
+        if word.isascii():
+            word = word.lower()
+        return (word, marks) if word != piece else None
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces that aren't known yet."""
+        if len(self.known) > self.limit // 2:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        new = pieces.difference(known)
+        known.update([(p, older[p]) for p in new if p in older])
+        split = {p: parts for p in new if p not in known and (parts := self._parts(p))}
+        new.difference_update(split)
+        for parts in split.values():
+            new.update(filter(None, parts))
+        written = {p: self._written(p) for p in new if p not in known}
+        known.update(dict.fromkeys(written))
+        alone = {p: w for p, w in written.items() if w is not None}
+        known.update(zip(alone, self.plain(list(alone.values()))))
+        for piece, (word, marks) in split.items():
+            known[piece] = None if known[word] is None else known[word] + (known[marks] if marks else b"")
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text, null as the empty text."""
         for start in range(0, len(texts), 128):
             block = [t or "" for t in texts[start:start + 128]]
             split = [[""] if any(c in t for c in UNUSUAL_SPACE) else self._pieces(t) for t in block]
-            if len(self.known) > self.limit:
-                self.known.clear()
-            new = list(set().union(*split).difference(self.known))
-            written = [self._written(p) for p in new]
-            self.known.update(dict.fromkeys(new))
-            alone = [i for i, w in enumerate(written) if w is not None]
-            self.known.update(zip([new[i] for i in alone], self.plain([written[i] for i in alone])))
+            self._learn(set().union(*split))
             for text, pieces in zip(block, split):
                 try:
                     yield b"".join(map(self.known.__getitem__, pieces))
