@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatch.llm.common import map_batches, slices, stored
-from zonewatch.llm.tokens import PieceTokenizer
+from zonewatch.llm.tokens import piece_tokenizer
 
 END = b"\0\0\0\0"
 PLAN = "length long, first long, pieces long, each long, sequence long, begin long"
@@ -86,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(tokenizer_file, spaces=False)
+        tokenizer = piece_tokenizer(tokenizer_file, spaces=False)
         seen: Counter[int] = Counter()
         task = TaskContext.get().partitionId()
         for batch in slices(batches):

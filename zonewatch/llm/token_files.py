@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.llm.common import map_batches, order_bounds, part_number, parts_of, slices, stored
-from zonewatch.llm.tokens import PieceTokenizer
+from zonewatch.llm.tokens import piece_tokenizer
 from zonewatch.session import work_dir
 
 BLOCK = 256
@@ -153,7 +153,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
     rows = rows.repartitionById(len(bounds) + 1, part_number("key", bounds)).sortWithinPartitions("key", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, out, part = PieceTokenizer(tokenizer_file, spaces=True), None, TaskContext.get().partitionId()
+        tokenizer, out, part = piece_tokenizer(tokenizer_file, spaces=True), None, TaskContext.get().partitionId()
         for batch in slices(batches):
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text").to_pylist())):
                 if out is None:

@@ -11,8 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-
-import numpy as np
+from functools import lru_cache
 
 #: White space on whose meaning Python and the tokenizers may differ.
 UNUSUAL_SPACE = "\x1c\x1d\x1e\x1f\x85"
@@ -29,7 +28,7 @@ class PieceTokenizer:
     memory is begun, into which pieces of the old one move when they are used.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 1_000_000):
+    def __init__(self, path: str, spaces: bool, limit: int = 1_400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -103,5 +102,7 @@ class PieceTokenizer:
                     yield self.plain([text])[0]
 
 
-def ids_of(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype="<u4")
+@lru_cache(2)
+def piece_tokenizer(path: str, spaces: bool) -> PieceTokenizer:
+    """One tokenizer for all tasks of a worker, so that later tasks find the words of earlier ones."""
+    return PieceTokenizer(path, spaces)
