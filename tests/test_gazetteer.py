@@ -1,18 +1,20 @@
-"""Both gazetteer strategies against a brute-force substring search."""
+"""Gazetteer matching against a brute-force substring search."""
 
-from zonewatch.operators.gazetteer import match_automaton, match_prefix_join
+import pytest
 
+from zonewatch.operators.gazetteer import gazetteer_match
 
-def test_strategies_agree_with_brute_force(spark):
-    # Made-up bulletin texts and zone names for the test.
-    zones = ["Aru", "Goma", "Kivalu Centre", "Nia-Nia", "Bo"]
-    texts = [(1, "Cases in GOMA and kivalu centre; Arusha too."), (2, "Nia-Nia\nand Nia Nia"),
-             (3, "nothing here"), (4, "Kivalu\nCentre split by a line break"), (5, "bobo")]
-    tdf = spark.createDataFrame(texts, "bulletin_id long, text string")
-    zdf = spark.createDataFrame([(z,) for z in zones], "zone string")
-    brute = {i: sorted({z for z in zones if z.lower() in t.lower()}) for i, t in texts}
-    auto = {r["bulletin_id"]: list(r["affected_zones"]) for r in match_automaton(tdf, zones, "bulletin_id", "text").collect()}
-    joined = {r["bulletin_id"]: list(r["affected_zones"])
-              for r in match_prefix_join(tdf, zdf, "bulletin_id", "text").collect()}
-    assert auto == brute
-    assert joined == brute
+# Made-up bulletin texts and zone names for the test.
+TEXTS = [(1, "Cases in GOMA and kivalu centre; Arusha too."), (2, "Nia-Nia\nand Nia Nia"), (3, "nothing here"),
+         (4, "Kivalu\nCentre split by a line break"), (5, "bobo"), (6, None), (7, "")]
+GAZETTEERS = [["Aru", "Goma", "Kivalu Centre", "Nia-Nia", "Bo"], ["Bobo", "here", "GOMA", "Goma", "split"], []]
+
+
+@pytest.mark.parametrize("block", [2, 100])
+def test_each_gazetteer_finds_its_own_names(spark, block):
+    texts = spark.createDataFrame(TEXTS, "bulletin_id long, text string")
+    tables = [spark.createDataFrame([(z,) for z in [*zones, None]], "zone string") for zones in GAZETTEERS]
+    for _ in range(2):  # one after the other in the same workers
+        for zones, table in zip(GAZETTEERS, tables):
+            got = {r["bulletin_id"]: r["affected_zones"] for r in gazetteer_match(texts, table, block_names=block).collect()}
+            assert got == {i: sorted({z for z in zones if z.lower() in (t or "").lower()}) for i, t in TEXTS}

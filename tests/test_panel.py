@@ -59,31 +59,29 @@ def test_panel_ignores_row_order(spark):
     assert a[0]["cumulative_suspected_cases"] == 11.0
 
 
-def test_mobility_static_fragments(spark):
-    # Two static fragments with headers: the columns are named by file stem.
-    rows = [("mobility/r/flowminder_short_inflow.csv", 1, ["nom", "inflow"]),
-            ("mobility/r/flowminder_short_inflow.csv", 2, ["Goma", "12"]),
-            ("mobility/r/flowminder_short_inflow.csv", 3, ["Beni", "8"]),
-            ("mobility/r/flowminder_short_outflow.csv", 1, ["nom", "outflow"]),
-            ("mobility/r/flowminder_short_outflow.csv", 2, ["Goma", "5"]),
-            ("mobility/r/flowminder_short_outflow.csv", 3, ["Beni", "3"])]
-    lines = spark.createDataFrame(rows, SCHEMAS["mobility_lines"])
-    values = A.mobility_values(lines)
-    table = A.mobility_table(values.withColumn("metric", values["metric"]),
-                             measures=["flowminder_short_inflow", "flowminder_short_outflow"])
-    got = {r["zone"]: (r["mob_flowminder_short_inflow"], r["mob_flowminder_short_outflow"]) for r in table.collect()}
-    assert got == {"Goma": (12.0, 5.0), "Beni": (8.0, 3.0)}
-
-
-def test_response_fragments_without_headers(spark):
-    t = T0
-    rows = [(1, "landing/d/r/public_health_response__coordination.csv", 1, "Goma", "2026-01-01", "yes", t),
-            (1, "landing/d/r/public_health_response__community_engagement.csv", 1, "Beni", "2026-01-02", "no", t)]
+def test_mobility_table_keeps_zones_of_both_regions(spark):
+    # Made-up zones: one named in two regions' files with the same value, one without a second measure.
+    share, flow = "flowminder_short_trips__share", "flowminder_short_trips__flow"
+    files = {f"mobility/north/{share}.csv": ["Lumo,0.25", "Tafa Hill,ND"],
+             f"mobility/south/{share}.csv": ["Lumo,0.25", "Orvi,0.5"],
+             f"mobility/south/{flow}.csv": ["Orvi,40"]}
+    rows = [(path, i, line.split(",")) for path, lines in files.items() for i, line in enumerate(lines, 1)]
+    values = A.mobility_values(spark.createDataFrame(rows, SCHEMAS["mobility_lines"]))
+    got = {r["zone"]: tuple(r)[1:] for r in A.mobility_table(values, measures=["share", "flow"]).collect()}
+    assert {z: v for z, v in got.items() if any(x is not None for x in v)} == {"Lumo": (0.25, None), "Orvi": (0.5, 40.0)}
+
+
+def test_response_panel_takes_the_later_answer(spark):
+    # Made-up answers: the second file corrects the first for one zone and day.
+    later = T0 + dt.timedelta(days=2)
+    name = "landing/d/{}/public_health_response__{}.csv"
+    rows = [(1, name.format("north", "coordination"), 1, "Lumo", "03/06/2026", "non", T0),
+            (2, name.format("south", "coordination"), 1, "LUMO", "2026-06-03", "oui", later),
+            (2, name.format("south", "vaccination_teams"), 1, "Orvi", "2026-06-04", "7", later)]
     parsed = FR.parse_response(spark.createDataFrame(rows, SCHEMAS["response_lines"]))
-    panel = {r["zone"]: r for r in P.response_panel(parsed, ["coordination", "community_engagement"]).collect()}
-    assert panel["Goma"]["date"] == dt.date(2026, 1, 1) and panel["Goma"]["coordination"] == "yes"
-    assert panel["Goma"]["community_engagement"] is None
-    assert panel["Beni"]["date"] == dt.date(2026, 1, 2) and panel["Beni"]["coordination"] is None
+    got = {(r["zone"].lower(), r["date"].day): (r["coordination"], r["vaccination_teams"])
+           for r in P.response_panel(parsed, ["coordination", "vaccination_teams"]).collect()}
+    assert got == {("lumo", 3): ("oui", None), ("orvi", 4): (None, "7")}
 
 
 def test_daily_build_publishes_together(spark, small_dir, tmp_path):

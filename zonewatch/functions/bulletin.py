@@ -40,7 +40,7 @@ def fatality_ratio(cases: Column, deaths: Column) -> Column:
     """Percent of deaths over cases to one decimal; NULL unless both counts
     are non-null and non-zero."""
     ok = cases.isNotNull() & deaths.isNotNull() & (cases != 0) & (deaths != 0)
-    return F.when(ok, F.round(deaths.cast("double") / cases.cast("double") * 100.0, 1))
+    return F.when(ok, F.round(100.0 * deaths.cast("double") / cases.cast("double"), 1))
 
 
 def lexicon_flags(text: Column, terms: list[str]) -> Column:

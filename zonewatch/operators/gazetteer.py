@@ -1,98 +1,68 @@
 """Gazetteer matching: which known zone names occur inside each text.
 
-Matching is by case-insensitive substring, the only theta join of the
-domain.  Two exact strategies:
-
-* **Automaton** (default while the gazetteer is small enough): the distinct
-  names — a dimension bounded by geography, checked against
-  ``broadcast_limit`` — are broadcast once, and each executor builds an
-  Aho-Corasick automaton and scans its texts in Arrow batches, linear in the
-  text length.
-* **Prefix join** (beyond the limit): every text position is keyed by the
-  ``k`` characters starting there, equi-joined with the names on their first
-  ``k`` characters, and each candidate is verified with ``substring``.  It
-  shuffles but never compares every name with every text.
+Matching is by case-insensitive substring.  The distinct names are taken in
+blocks of bounded size; each block is sent to the executors once, where an
+Aho-Corasick automaton finds all of its names in a text in one pass.  A larger
+gazetteer means more blocks, not another plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-BROADCAST_LIMIT = 200_000
+from ..session import ship_package
 
-_AUTOMATA: dict[int, object] = {}
+#: Names in one automaton.
+BLOCK_NAMES = 100_000
 
 
-def _automaton(bc):
-    key = id(bc)
-    auto = _AUTOMATA.get(key)
-    if auto is None:
-        import ahocorasick
+def _automaton(names: list[str]):
+    import ahocorasick
 
-        auto = ahocorasick.Automaton()
-        by_lower: dict[str, list[str]] = {}
-        for name in bc.value:
-            by_lower.setdefault(name.lower(), []).append(name)
-        for low, names in by_lower.items():
-            auto.add_word(low, tuple(names))
-        auto.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[key] = auto
-    return auto
+    by_lower: dict[str, list[str]] = {}
+    for name in names:
+        by_lower.setdefault(name.lower(), []).append(name)
+    automaton = ahocorasick.Automaton()
+    for lowered, spellings in by_lower.items():
+        automaton.add_word(lowered, spellings)
+    automaton.make_automaton()
+    return automaton
 
 
-def match_automaton(texts: DataFrame, names: list[str], id_col: str, text_col: str,
-                    out: str = "affected_zones") -> DataFrame:
-    spark = texts.sparkSession
-    from ..session import ship_package
+def _blocks(names: DataFrame, size: int) -> Iterator[list[str]]:
+    block: list[str] = []
+    for row in names.toLocalIterator():
+        block.append(row[0])
+        if len(block) == size:
+            yield block
+            block = []
+    if block:
+        yield block
 
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(sorted(set(names)))
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def find(text):
-        import pandas as pd
-
-        auto = _automaton(bc)
-        result = []
-        for t in text:
-            if t is None or not bc.value:
-                result.append([])
-                continue
-            hits = set()
-            for _, found in auto.iter(t.lower()):
-                hits.update(found)
-            result.append(sorted(hits))
-        return pd.Series(result)
-
-    return texts.select(id_col, find(F.col(text_col)).alias(out))
-
-
-def match_prefix_join(texts: DataFrame, zones: DataFrame, id_col: str, text_col: str,
-                      out: str = "affected_zones", k: int = 3) -> DataFrame:
-    low = zones.select(F.col("zone"), F.lower("zone").alias("_z")).filter(F.length("_z") > 0)
-    short = low.filter(F.length("_z") < k)
-    long = low.filter(F.length("_z") >= k).withColumn("_key", F.substring("_z", 1, k))
-    t = texts.select(id_col, F.lower(F.col(text_col)).alias("_t"))
-    pos = t.select(id_col, "_t", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_t") - k + 1, F.lit(1))))
-                   .alias("_p"))
-    keyed = pos.select(id_col, "_t", "_p", F.substring("_t", F.col("_p"), k).alias("_key"))
-    cand = keyed.join(long, "_key")
-    hit = cand.filter(F.substring("_t", F.col("_p"), F.length("_z")) == F.col("_z")).select(id_col, "zone")
-    short_hits = t.join(short, F.contains(F.col("_t"), F.col("_z"))).select(id_col, "zone")
-    found = hit.unionByName(short_hits).groupBy(id_col).agg(F.array_sort(F.collect_set("zone")).alias(out))
-    return (texts.select(id_col).join(found, id_col, "left")
-            .select(id_col, F.coalesce(F.col(out), F.array().cast("array<string>")).alias(out)))
+
+def _finder(sent):
+    """A column function that lists the names of one block found in a text."""
+
+    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = _automaton(sent.value)
+        for series in texts:
+            yield pd.Series([sorted({name for _, names in automaton.iter(t.lower()) for name in names}) if t else []
+                             for t in series], dtype=object)
+
+    return F.pandas_udf(find, "array<string>")
 
 
 def gazetteer_match(texts: DataFrame, zones: DataFrame, id_col: str = "bulletin_id",
                     text_col: str = "text", out: str = "affected_zones",
-                    broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+                    block_names: int = BLOCK_NAMES) -> DataFrame:
     """Sorted distinct zones (column ``zone`` of ``zones``) named in each text."""
-    distinct = zones.select("zone").filter(F.col("zone").isNotNull()).distinct()
-    probe = distinct.limit(broadcast_limit + 1).collect()
-    if len(probe) <= broadcast_limit:
-        return match_automaton(texts, [r["zone"] for r in probe], id_col, text_col, out)
-    return match_prefix_join(texts, distinct, id_col, text_col, out)
+    spark = texts.sparkSession
+    ship_package(spark)
+    names = zones.select("zone").filter(F.length("zone") > 0).distinct()
+    found = [_finder(spark.sparkContext.broadcast(block))(F.col(text_col)) for block in _blocks(names, block_names)]
+    every = F.flatten(F.array(*found)) if found else F.array().cast("array<string>")
+    return texts.select(id_col, F.array_sort(every).alias(out))

@@ -52,9 +52,11 @@ def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     exploded = pos.select(
         F.element_at(names, F.col("_i") + 1).alias("a"), F.element_at(names, F.col("_j") + 1).alias("b"),
         F.element_at("_v", F.col("_i") + 1).alias("y"), F.element_at("_v", F.col("_j") + 1).alias("x"))
-    g = exploded.groupBy("a", "b").agg(
+    pairs = df.sparkSession.createDataFrame([(columns[i], columns[j]) for i, j in idx], "a string, b string")
+    sums = exploded.groupBy("a", "b").agg(
         F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
         F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    g = pairs.join(sums, ["a", "b"], "left")  # an empty table has its pairs too
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     r = F.when((F.col("a") == F.col("b")) & (n >= 2) & (F.col("sxx") > 0), F.lit(1.0)).when(
         (F.col("a") != F.col("b")) & (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),

@@ -12,7 +12,7 @@ from ..operators import incremental as I
 from .context import Landing
 
 # Update cut: lines received from this instant on form the update.
-CUT = dt.datetime(2026, 6, 15, 0, 0, 0)
+CUT = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
 
 
 def split_at(land: Landing, cut: dt.datetime = CUT):

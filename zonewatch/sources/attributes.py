@@ -98,6 +98,11 @@ def mobility_table(values: DataFrame, measures: list[str] | None = None) -> Data
     return bare.groupBy("zone").agg(*aggs)
 
 
+def _from(column: str, first: int):
+    """The array's elements from position ``first`` on."""
+    return F.slice(column, F.lit(first), F.greatest(F.size(column) - (first - 1), F.lit(0)))
+
+
 def mobility_matrix_edges(lines: DataFrame) -> DataFrame:
     """Origin-destination values of ``__static.matrix`` files."""
     mx = (lines.withColumn("stem", _stem(F.col("path")))
@@ -111,11 +116,11 @@ def mobility_matrix_edges(lines: DataFrame) -> DataFrame:
         F.expr(f"left(stem, length(stem) - {len(MATRIX_SUFFIX)})").alias("measure"),
         clean_field(F.element_at("fields", 1)).alias("origin"),
         "header",
-        F.posexplode(F.slice("fields", 2, 1 << 20)).alias("i", "raw"),
+        F.posexplode(_from("fields", 2)).alias("i", "raw"),
     )
     return cells.select(
         "region", "measure", "origin",
-        F.element_at("header", F.col("i") + 2).alias("destination"),
+        F.try_element_at("header", F.col("i") + 2).alias("destination"),
         parse_decimal(F.col("raw")).alias("value"),
     ).filter(F.col("destination").isNotNull())
 
@@ -182,14 +187,14 @@ def travel_cells(lines: DataFrame, aliases: DataFrame | None) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("k", "name"))).alias("cols"))
               .select("path", F.transform("cols", lambda x: x.getField("name")).alias("cols")))
     rows = (lines.filter(F.col("line_no") >= 2)
-            .select("path", (F.col("line_no") - 2).alias("k"), F.slice("fields", 3, 1 << 20).alias("m")))
+            .select("path", (F.col("line_no") - 2).alias("k"), _from("fields", 3).alias("m")))
     rows = rows.join(names, ["path", "k"])
     cells = rows.join(header, "path").select(
         "path", "k", F.col("name").alias("origin"), "cols",
         F.posexplode("m").alias("i", "raw"))
     return cells.select(
         "path", "k", "i", "origin",
-        F.element_at("cols", F.col("i") + 1).alias("destination"),
+        F.try_element_at("cols", F.col("i") + 1).alias("destination"),
         parse_number(F.col("raw")).alias("minutes"),
     ).filter(F.col("destination").isNotNull())
 

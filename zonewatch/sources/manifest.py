@@ -84,5 +84,5 @@ def missing_patterns(tables: dict[str, DataFrame]) -> DataFrame:
     stems = paths.select(F.lower(F.regexp_replace(file_name(F.col("path")), r"\.csv$", "")).alias("stem")).distinct()
     spark = stems.sparkSession
     pats = spark.createDataFrame([(p,) for p in REQUIRED_PATTERNS], "pattern string")
-    hits = pats.join(stems, F.expr("stem LIKE replace(lower(pattern), '*', '%')")).select("pattern").distinct()
+    hits = pats.join(stems, F.expr("stem LIKE replace(replace(lower(pattern), '_', '~_'), '*', '%') ESCAPE '~'")).select("pattern").distinct()
     return pats.join(hits, "pattern", "left_anti")

@@ -22,6 +22,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def replace_file(spark: SparkSession, new, current) -> None:
+    """Rename the Hadoop path ``new`` to ``current`` in one step: readers find the old file or the new one."""
+    jvm = spark.sparkContext._jvm
+    overwrite = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    options[0] = overwrite
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(),
+        spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(new, current, options)
+
+
 def publish_together(tables: dict[str, DataFrame], out_dir: str, csv: bool = False) -> str:
     """Write ``tables`` under a new version of ``out_dir`` and switch to it."""
     spark = next(iter(tables.values())).sparkSession
@@ -37,17 +49,20 @@ def publish_together(tables: dict[str, DataFrame], out_dir: str, csv: bool = Fal
     stream = fs.create(tmp, True)
     stream.write(bytearray(json.dumps({"version": version, "tables": sorted(tables)}).encode("utf-8")))
     stream.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    replace_file(spark, tmp, final)
     return base
 
 
+def read_pointer(spark: SparkSession, path: str) -> dict:
+    """The JSON line of a pointer file, wherever it is stored."""
+    fs, jvm = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jvm.org.apache.hadoop.fs.Path(path)), "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return json.loads(line)
+
+
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of the current published version."""
-    fs, jvm = _fs(spark, out_dir)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{POINTER}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    pointer = json.loads(reader.readLine())
-    reader.close()
+    pointer = read_pointer(spark, f"{out_dir.rstrip('/')}/{POINTER}")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/v={pointer['version']}/{name}")

@@ -89,7 +89,8 @@ class SitrepRefresh:
         return self.spark.read.parquet(self.panel_path).drop("_bucket").select("zone", "date", *SITREP_METRICS)
 
     def growth(self) -> DataFrame:
-        return self.spark.read.parquet(self.growth_path).drop("_bucket")
+        schema = S.growth_ratio(self.panel()).schema  # no zone may have a ratio yet
+        return TB.read_or_empty(self.spark, self.growth_path, schema).drop("_bucket")
 
 
 class BulletinStream:
@@ -144,7 +145,7 @@ def snapshot_on_batch(data_dir: str, models_dir: str):
 
 
 def current_snapshot(spark: SparkSession, state_dir: str) -> DataFrame:
-    v = TB.version(f"{state_dir.rstrip('/')}/snapshots")
+    v = TB.version(spark, f"{state_dir.rstrip('/')}/snapshots")
     if v is None:
         raise ValueError("no snapshot has been published yet")
     return spark.read.parquet(f"{state_dir.rstrip('/')}/snapshots/v={v['batch_id']}")

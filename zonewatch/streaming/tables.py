@@ -10,10 +10,12 @@ readers use to know the last consistent version.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ..sources.sinks import read_pointer, replace_file
 
 BUCKETS = 64
 
@@ -29,7 +31,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
@@ -39,7 +41,7 @@ def rewrite_buckets(df: DataFrame, path: str, staging: str) -> None:
     """Replace the bucket partitions present in ``df`` under ``path``."""
     df.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
     spark = df.sparkSession
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)  # it may be empty
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -58,18 +60,10 @@ def publish(spark: SparkSession, folder: str, batch_id: int, extra: dict | None
     out = fs.create(tmp, True)
     out.write(bytearray(json.dumps({"batch_id": batch_id, **(extra or {})}).encode("utf-8")))
     out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
-def local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    replace_file(spark, tmp, final)
 
 
-def version(folder: str) -> dict | None:
-    p = os.path.join(local(folder), "_version.json")
-    if not os.path.exists(p):
-        return None
-    with open(p) as fh:
-        return json.load(fh)
+def version(spark: SparkSession, folder: str) -> dict | None:
+    """What ``publish`` recorded last, wherever the folder is stored."""
+    path = f"{folder}/_version.json"
+    return read_pointer(spark, path) if exists(spark, path) else None
