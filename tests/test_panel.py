@@ -3,6 +3,7 @@
 import datetime as dt
 
 from zonewatch.operators import panel as P
+from zonewatch.plans import ingest
 from zonewatch.sources import attributes as A
 from zonewatch.sources import fragments as FR
 from zonewatch.sources.landing import SCHEMAS
@@ -93,3 +94,10 @@ def test_daily_build_publishes_together(spark, small_dir, tmp_path):
     assert [r["step"] for r in audit][0] == "raw"
     final = read_published(spark, out, "training_table_final")
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, daily_feature_build(spark, small_dir).collect()))
+
+
+def test_panel_reads_the_lines_twice_and_joins_by_file_only(spark, small_dir):
+    plan = ingest.sitrep_panel(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 2
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 1 and "path#" in joins[0] and "zone" not in joins[0]

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from zonewatch.operators import proximity as X
 from zonewatch.operators import series as S
@@ -54,9 +55,13 @@ def _edges(spark):
 def test_nearest_active(spark, active, self_inc, self_exc):
     day = dt.date(2026, 5, 20)
     act = spark.createDataFrame([(day, z) for z in active], "date date, zone string")
+    rows = _edges(spark).groupBy("origin").agg(
+        F.lit("m.csv").alias("path"), F.transform(F.sort_array(F.collect_list(F.struct("destination", "minutes"))),
+                                                  lambda x: x.getField("minutes")).alias("minutes"))
+    columns = spark.createDataFrame([("m.csv", ["A", "B", "C"])], "path string, cols array<string>")
     for exclude, expected in ((False, self_inc), (True, self_exc)):
         got = {r["zone"]: r["min_minutes_to_active_zone"]
-               for r in X.nearest_active(_edges(spark), act, exclude_self=exclude).collect()}
+               for r in X.nearest_active(rows, columns, act, exclude_self=exclude).collect()}
         if expected is None:
             assert got == {}
         else:

@@ -1,9 +1,9 @@
 """Zone-by-day panels from long fragment rows, by a latest-wins pivot.
 
 The source reports one metric per file and joins the files on (zone, day).
-Here the parsed lines of every file stay in one long DataFrame and a single
-``groupBy(keys).agg(...)`` builds every metric column at once: one shuffle on
-the key with map-side partial aggregation, instead of N chained outer joins.
+Here the parsed lines of every file stay in one long DataFrame.  The winning
+line of each (zone, day, metric) is found first, and the winners, a small part
+of the lines, are then turned into columns, instead of N chained outer joins.
 
 Latest-wins rule: among lines with a non-null value, the one with the latest
 ``received_at``, then the larger ``path``, then the larger ``line_no``.
@@ -21,24 +21,17 @@ from ..sources.fragments import RESPONSE_INDICATORS, SITREP_METRICS
 ORDER = ("received_at", "path", "line_no")
 
 
-def _candidate(value: str, condition: Column | None = None) -> Column:
-    cond = F.col(value).isNotNull()
-    if condition is not None:
-        cond = cond & condition
-    return F.when(cond, F.struct(*[F.col(c) for c in ORDER], F.col(value).alias("v")))
-
-
-def latest_value(value: str = "value", condition: Column | None = None) -> Column:
+def latest_value(value: str = "value") -> Column:
     """Aggregate: the latest-wins non-null value (NULL when there is none)."""
-    return F.max(_candidate(value, condition)).getField("v")
+    line = F.struct(*[F.col(c) for c in ORDER], F.col(value).alias("v"))
+    return F.max(F.when(F.col(value).isNotNull(), line)).getField("v")
 
 
 def pivot_latest(long_df: DataFrame, keys: list[str], name_col: str, names: list[str],
                  value: str = "value") -> DataFrame:
     """One row per key; one column per name holding its latest-wins value."""
-    aggs = [F.max(_candidate(value, F.col(name_col) == n)).alias(n) for n in names]
-    wide = long_df.groupBy(*keys).agg(*aggs)
-    return wide.select(*keys, *[F.col(n).getField("v").alias(n) for n in names])
+    winners = long_df.groupBy(*keys, name_col).agg(latest_value(value).alias("v"))
+    return winners.groupBy(*keys).agg(*[F.max(F.when(F.col(name_col) == n, F.col("v"))).alias(n) for n in names])
 
 
 def zone_day_rows(parsed: DataFrame) -> DataFrame:

@@ -1,10 +1,8 @@
 """Proximity features: active zones and road minutes to the nearest one.
 
-The cost is the join of travel edges with active zone-days on the
-destination, aggregated straight away with a partial ``min``.  The date set
-of the output is the reporting calendar (a few hundred values at most), so
-it is gathered once and attached to the origins by ``explode``; zones are
-never crossed with zones.
+Each travel matrix gets, per report day, the positions of its active columns.
+Every matrix row then looks up its own minutes at those positions, so no cell
+is shuffled and a zone that all matrices share is one column in each of them.
 """
 
 from __future__ import annotations
@@ -37,28 +35,32 @@ def active_in_matrix(active: DataFrame, edges: DataFrame) -> DataFrame:
             .select("date", "zone", F.coalesce("in_matrix", F.lit(False)).alias("in_matrix")))
 
 
-def nearest_active(edges: DataFrame, active: DataFrame, exclude_self: bool = True,
+def nearest_active(rows: DataFrame, columns: DataFrame, active: DataFrame, exclude_self: bool = True,
                    origins: DataFrame | None = None) -> DataFrame:
     """(zone, date, min_minutes_to_active_zone) for every origin and used date.
 
-    A date is used when one of its active zones is a matrix destination.
-    With ``exclude_self`` the origin itself never counts, so the only active
-    zone keeps its row with NULL.  ``origins`` optionally restricts the
+    ``rows`` (path, origin, minutes) and ``columns`` (path, cols) are the
+    travel matrices.  A date is used when one of its active zones is a matrix
+    column.  With ``exclude_self`` the origin itself never counts, so the only
+    active zone keeps its row with NULL.  ``origins`` optionally restricts the
     origins (a semi join before the heavy join).
     """
-    all_edges = edges
     if origins is not None:
-        edges = edges.join(origins.select(F.col("zone").alias("origin")).distinct(), "origin", "left_semi")
-    hits = edges.join(active.withColumnRenamed("zone", "destination"), "destination")
-    minutes = F.col("minutes")
+        rows = rows.join(origins.select(F.col("zone").alias("origin")).distinct(), "origin", "left_semi")
+    places = columns.select("path", F.posexplode("cols").alias("i", "zone"))
+    targets = (places.join(active, "zone").groupBy("path", "date")
+               .agg(F.collect_list(F.struct("i", "zone")).alias("targets")))
+
+    others = F.col("targets")
     if exclude_self:
-        minutes = F.when(F.col("origin") != F.col("destination"), minutes)
-    best = hits.groupBy("origin", "date").agg(F.min(minutes).alias("min_minutes_to_active_zone"))
-    used = active.join(matrix_destinations(all_edges), "zone", "left_semi").select("date").distinct()
-    days = sorted(r["date"] for r in used.collect())
-    if not days:
-        return best.select(F.col("origin").alias("zone"), "date", "min_minutes_to_active_zone").limit(0)
-    grid = (edges.select("origin").distinct()
-            .select("origin", F.explode(F.array(*[F.lit(d) for d in days])).alias("date")))
+        others = F.filter(others, lambda t: ~t.getField("zone").eqNullSafe(F.col("origin")))
+    nearest = F.array_min(F.transform(others, lambda t: F.get(F.col("minutes"), t.getField("i"))))
+    best = (rows.select("path", "origin", "minutes").join(targets, "path")
+            .select("origin", "date", nearest.alias("minutes"))
+            .groupBy("origin", "date").agg(F.min("minutes").alias("min_minutes_to_active_zone")))
+
+    calendar = targets.agg(F.collect_set("date").alias("dates"))  # one row
+    grid = (rows.filter(F.size("minutes") > 0).select("origin").distinct()
+            .crossJoin(F.broadcast(calendar)).select("origin", F.explode("dates").alias("date")))
     return (grid.join(best, ["origin", "date"], "left")
             .select(F.col("origin").alias("zone"), "date", "min_minutes_to_active_zone"))

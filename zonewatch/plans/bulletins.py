@@ -105,4 +105,5 @@ def latest(briefings: DataFrame) -> DataFrame:
 def latest_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Briefing of the latest bulletin, or a placeholder when there is none."""
     land = Landing(spark, data_dir)
-    return latest(briefing(land.table("bulletins"), _known_zones(land)))
+    newest = land.table("bulletins").orderBy(F.col("file_name").desc()).limit(1)
+    return latest(briefing(newest, _known_zones(land)))

@@ -72,6 +72,16 @@ class Landing:
     def matrix_lines(self) -> DataFrame:
         return self.table("travel_matrix_lines")
 
+    @cached_property
+    def matrix_rows(self) -> DataFrame:
+        """Rows of the travel matrices, after the diagonal check passed."""
+        A.assert_diagonals_zero(A.diagonal_report(self.matrix_lines))
+        return A.matrix_rows(self.matrix_lines, self.aliases)
+
+    @cached_property
+    def matrix_columns(self) -> DataFrame:
+        return A.matrix_columns(self.matrix_rows)
+
     @cached_property
     def edges(self) -> DataFrame:
         """Alias-resolved travel edges, after the diagonal check passed."""

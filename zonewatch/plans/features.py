@@ -96,13 +96,13 @@ def active_zones_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_active_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes from every matrix zone to the nearest other active zone."""
     land = Landing(spark, data_dir)
-    return X.nearest_active(land.edges, X.active_zones(land.panel), exclude_self=True)
+    return X.nearest_active(land.matrix_rows, land.matrix_columns, X.active_zones(land.panel), exclude_self=True)
 
 
 def nearest_active_zone_self(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`nearest_active_zone`, the zone itself counting."""
     land = Landing(spark, data_dir)
-    return X.nearest_active(land.edges, X.active_zones(land.panel), exclude_self=False)
+    return X.nearest_active(land.matrix_rows, land.matrix_columns, X.active_zones(land.panel), exclude_self=False)
 
 
 def active_zones_outside_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def training_frame(land: Landing, start: dt.date = TRAINING_START, end: dt.date
     """
     window = land.panel.filter(F.col("date").between(F.lit(start), F.lit(end)))
     active = X.active_zones(land.panel).filter(F.col("date").between(F.lit(start), F.lit(end)))
-    prox = X.nearest_active(land.edges, active, exclude_self=True, origins=window.select("zone"))
+    prox = X.nearest_active(land.matrix_rows, land.matrix_columns, active, exclude_self=True, origins=window.select("zone"))
     mob = land.mobility
     pop = land.population
     if markers:

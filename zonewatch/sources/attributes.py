@@ -169,34 +169,32 @@ def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
             .withColumn(column, F.coalesce("_canon", F.col(column))).drop("_obs", "_canon"))
 
 
-def matrix_names(lines: DataFrame) -> DataFrame:
-    """(path, k, name): the zone of data line k of each matrix."""
-    return lines.filter(F.col("line_no") >= 2).select(
-        "path", (F.col("line_no") - 2).alias("k"), clean_field(F.element_at("fields", 2)).alias("name"))
+def matrix_rows(lines: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """(path, k, origin, minutes): data line k of each matrix, its zone alias-resolved."""
+    rows = lines.filter(F.col("line_no") >= 2).select(
+        "path", (F.col("line_no") - 2).alias("k"), clean_field(F.element_at("fields", 2)).alias("origin"),
+        F.transform(_from("fields", 3), parse_number).alias("minutes"))
+    return rows if aliases is None else apply_aliases(rows, "origin", aliases)
+
+
+def matrix_columns(rows: DataFrame) -> DataFrame:
+    """(path, cols): the zones of each matrix's columns, in order.
+
+    Column i belongs to the zone of row i.  Columns beyond the longest row are
+    left out, and the matrix width bounds the array.
+    """
+    names = F.transform(F.sort_array(F.collect_list(F.struct("k", "origin"))), lambda x: x.getField("origin"))
+    return (rows.groupBy("path").agg(names.alias("cols"), F.max(F.size("minutes")).alias("width"))
+            .select("path", F.slice("cols", F.lit(1), F.col("width")).alias("cols")))
 
 
 def travel_cells(lines: DataFrame, aliases: DataFrame | None) -> DataFrame:
-    """(path, k, i, origin, destination, minutes) for every matrix cell, names
-    alias-resolved.  Names are aliased once per matrix row, gathered per
-    matrix into a position-indexed array (bounded by the matrix width) and
-    joined back at line granularity before the cells are exploded."""
-    names = matrix_names(lines)
-    if aliases is not None:
-        names = apply_aliases(names, "name", aliases)
-    header = (names.groupBy("path")
-              .agg(F.sort_array(F.collect_list(F.struct("k", "name"))).alias("cols"))
-              .select("path", F.transform("cols", lambda x: x.getField("name")).alias("cols")))
-    rows = (lines.filter(F.col("line_no") >= 2)
-            .select("path", (F.col("line_no") - 2).alias("k"), _from("fields", 3).alias("m")))
-    rows = rows.join(names, ["path", "k"])
-    cells = rows.join(header, "path").select(
-        "path", "k", F.col("name").alias("origin"), "cols",
-        F.posexplode("m").alias("i", "raw"))
-    return cells.select(
-        "path", "k", "i", "origin",
-        F.try_element_at("cols", F.col("i") + 1).alias("destination"),
-        parse_number(F.col("raw")).alias("minutes"),
-    ).filter(F.col("destination").isNotNull())
+    """(path, k, i, origin, destination, minutes) for every matrix cell, names alias-resolved."""
+    rows = matrix_rows(lines, aliases)
+    cells = rows.join(matrix_columns(rows), "path").select(
+        "path", "k", "origin", "cols", F.posexplode("minutes").alias("i", "minutes"))
+    return cells.select("path", "k", "i", "origin", F.get("cols", F.col("i")).alias("destination"),
+                        "minutes").filter(F.col("destination").isNotNull())
 
 
 def travel_edges(lines: DataFrame, aliases: DataFrame | None) -> DataFrame:

@@ -58,12 +58,14 @@ def _header_flags(zone_words: list[str], date_words: list[str]) -> tuple[Column,
     return F.coalesce(like, F.lit(False)), F.coalesce(exact, F.lit(False))
 
 
-def _split(lines: DataFrame, zone_words, date_words, name_col: str, name_expr: Column):
+def _data_lines(lines: DataFrame, zone_words: list[str], date_words: list[str]) -> DataFrame:
+    """Lines below the headers of accepted files.
+
+    Only first lines can reject a file, so the second scan reads those alone.
+    """
     like, exact = _header_flags(zone_words, date_words)
-    tagged = lines.withColumn(name_col, name_expr).withColumn("_hdr", like).withColumn("_ok", exact)
-    skipped = tagged.filter(F.col("_hdr") & ~F.col("_ok")).select("path").distinct()
-    data = tagged.filter(~F.col("_hdr")).join(skipped, "path", "left_anti")
-    return data.drop("_hdr", "_ok"), tagged, skipped
+    rejected = lines.filter((F.col("line_no") == 1) & like & ~exact).select("path").distinct()
+    return lines.filter(~like).join(rejected, "path", "left_anti")
 
 
 def sitrep_metric(path: Column) -> Column:
@@ -78,21 +80,6 @@ def response_indicator(path: Column) -> Column:
     return F.regexp_replace(stem, r"^public_health_response__", "")
 
 
-def zone_spellings(lines: DataFrame) -> DataFrame:
-    """(zone_raw, zone): the canonical name of each distinct raw spelling.
-
-    Spellings are bounded by geography, not by volume, so folding them once
-    and joining back replaces a per-line string rewrite with a hash lookup
-    (broadcast at run time when the map is small).
-    """
-    raw = lines.select("zone_raw").filter(F.col("zone_raw").isNotNull()).distinct()
-    return raw.select("zone_raw", fold_zone(F.col("zone_raw")).alias("zone"))
-
-
-def _with_zone(data: DataFrame) -> DataFrame:
-    return data.join(zone_spellings(data), "zone_raw", "left")
-
-
 def parse_sitrep(lines: DataFrame) -> DataFrame:
     """Typed long rows of every data line of an accepted sitrep file.
 
@@ -100,9 +87,9 @@ def parse_sitrep(lines: DataFrame) -> DataFrame:
     date_raw.  Copies of a line are kept; callers that need one row per line
     de-duplicate, while latest-wins aggregations need not.
     """
-    data, _, _ = _split(lines, SITREP_HEADER_ZONE, SITREP_HEADER_DATE, "metric", sitrep_metric(F.col("path")))
-    return _with_zone(data).select(
-        "path", "line_no", "metric", "zone",
+    return _data_lines(lines, SITREP_HEADER_ZONE, SITREP_HEADER_DATE).select(
+        "path", "line_no", sitrep_metric(F.col("path")).alias("metric"),
+        fold_zone(F.col("zone_raw")).alias("zone"),
         parse_report_day(F.col("date_raw")).alias("date"),
         parse_count(F.col("value_raw")).alias("value"),
         "received_at", "batch_id", "date_raw",
@@ -112,10 +99,9 @@ def parse_sitrep(lines: DataFrame) -> DataFrame:
 def parse_response(lines: DataFrame) -> DataFrame:
     """Typed long rows of every data line of an accepted response file, the
     value kept as trimmed text."""
-    data, _, _ = _split(lines, RESPONSE_HEADER_ZONE, RESPONSE_HEADER_DATE, "indicator",
-                        response_indicator(F.col("path")))
-    return _with_zone(data).select(
-        "path", "line_no", "indicator", "zone",
+    return _data_lines(lines, RESPONSE_HEADER_ZONE, RESPONSE_HEADER_DATE).select(
+        "path", "line_no", response_indicator(F.col("path")).alias("indicator"),
+        fold_zone(F.col("zone_raw")).alias("zone"),
         parse_report_day(F.col("date_raw")).alias("date"),
         F.trim(F.col("value_raw")).alias("value"),
         "received_at", "batch_id",
