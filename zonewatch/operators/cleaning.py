@@ -3,7 +3,7 @@ feature trimming and the missingness policy of the training table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_word, sanitize_name_col, title_case_runs
@@ -20,20 +20,34 @@ STATUS_WORDS = {
 }
 
 
+def status_label(value: Column) -> Column:
+    """English label of a status word; other words are folded and put in title case."""
+    words = F.create_map(*[F.lit(x) for kv in STATUS_WORDS.items() for x in kv])
+    folded = fold_word(value)
+    return title_case_runs(F.coalesce(F.try_element_at(words, folded), folded))
+
+
+def translate_columns(rows: DataFrame, names: list[str], group: str = "indicator", value: str = "value") -> DataFrame:
+    """``rows`` with the values of whole columns translated: those of ``names`` that hold any status word."""
+    french = (rows.filter(F.col(group).isin(names) & fold_word(F.col(value)).isin(list(STATUS_WORDS)))
+              .select(group).distinct().withColumn("_french", F.lit(True)))
+    return (rows.join(F.broadcast(french), group, "left")  # a row per name at most
+            .withColumn(value, F.when(F.col("_french"), status_label(F.col(value))).otherwise(F.col(value)))
+            .drop("_french"))
+
+
 def translate_status_words(values: DataFrame, group: str = "indicator", value: str = "value") -> DataFrame:
     """Per group (indicator column), translate when any folded value is a
     French status word: fold, map, title-case letter runs.  Other groups keep
     their values.  Adds ``translated`` and ``clean_value``."""
-    words = F.create_map(*[F.lit(x) for kv in STATUS_WORDS.items() for x in kv])
     folded = fold_word(F.col(value))
     flagged = values.withColumn("_is_word", F.coalesce(folded.isin(list(STATUS_WORDS)), F.lit(False)))
     w = Window.partitionBy(group)
     out = flagged.withColumn("translated", F.max("_is_word").over(w))
-    mapped = F.coalesce(F.try_element_at(words, folded), folded)
     return out.withColumn(
         "clean_value",
         F.when(F.col(value).isNull(), F.lit(None))
-        .when(F.col("translated"), title_case_runs(mapped))
+        .when(F.col("translated"), status_label(F.col(value)))
         .otherwise(F.col(value)),
     ).drop("_is_word")
 

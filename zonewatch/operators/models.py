@@ -271,6 +271,29 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
         F.col("r.f1").alias("f1"), F.col("r.support").cast("bigint").alias("support"))
 
 
+def class_evaluation(df: DataFrame, label: str, prediction: str, score: str) -> DataFrame:
+    """A row for each label, 0 and 1, with its counts, precision, recall and F1.
+
+    Accuracy (NULL without rows) and average precision are repeated on both.
+    """
+    y, p = F.col(label), F.col(prediction)
+    counts = df.agg(F.array(*[
+        F.struct(F.lit(k).alias("label"), F.count_if(y == k).alias("support"), F.count_if(p == k).alias("n_predicted"),
+                 F.count_if((y == k) & (p == k)).alias("n_correct")) for k in (0, 1)]).alias("classes"),
+        F.avg((y == p).cast("int")).alias("accuracy"))
+
+    def share(part, whole):
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    correct = F.col("n_correct")
+    return (counts.crossJoin(average_precision(df, label, score).select("average_precision"))  # one row each
+            .select(F.inline("classes"), "accuracy", "average_precision")
+            .select("label", "support", "n_predicted", "n_correct", share(correct, F.col("n_predicted")).alias("precision"),
+                    share(correct, F.col("support")).alias("recall"),
+                    share(2 * correct, F.col("support") + F.col("n_predicted")).alias("f1"),
+                    "accuracy", "average_precision"))
+
+
 def average_precision(df: DataFrame, label: str, score: str) -> DataFrame:
     """Step-rule average precision over distinct scores, with row counts.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions import bulletin as B
 from ..operators.gazetteer import gazetteer_match as match_zones
+from ..session import work_dir
+from ..sources.sinks import publish_and_read
 from .context import Landing
 
 PLACEHOLDER_SOURCE = "none"
@@ -82,10 +84,11 @@ def bulletin_summary_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefing(land.table("bulletins"), _known_zones(land)).select("bulletin_id", "source", "summary")
 
 
-def bulletin_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Structured briefing of every bulletin."""
+def bulletin_briefing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Structured briefing of every bulletin, written to ``out_dir``."""
     land = Landing(spark, data_dir)
-    return briefing(land.table("bulletins"), _known_zones(land)).select(*BRIEFING_COLUMNS)
+    found = briefing(land.table("bulletins"), _known_zones(land)).select(*BRIEFING_COLUMNS)
+    return publish_and_read(found, out_dir or work_dir(spark, "briefings"), "bulletin_briefing")
 
 
 def latest(briefings: DataFrame) -> DataFrame:

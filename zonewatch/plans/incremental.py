@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import incremental as I
+from ..session import work_dir
+from ..sources.sinks import is_published, publish_and_read, read_published
 from .context import Landing
 
 # Update cut: lines received from this instant on form the update.
@@ -27,16 +29,31 @@ def sitrep_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.new_records(history, update)
 
 
-def sitrep_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History plus new records, whole-row duplicates dropped."""
+def sitrep_append_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History plus new records, whole-row duplicates dropped; written to ``out_dir``."""
     history, update = split_at(Landing(spark, data_dir))
-    return I.append_history(history, I.new_records(history, update))
+    return publish_and_read(I.append_history(history, I.new_records(history, update)),
+                            out_dir or work_dir(spark, "history"), "history")
 
 
-def sitrep_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored long panel after merging the update (latest-wins)."""
+def merge_into_stored(lines: DataFrame, state_dir: str) -> DataFrame:
+    """Merge parsed lines into the long panel stored in ``state_dir`` and return its new state.
+
+    The first merge creates the table.  Lines that were merged before change nothing.
+    """
+    spark = lines.sparkSession
+    merged = I.winners(lines)
+    if is_published(spark, state_dir):
+        merged = I.merge(read_published(spark, state_dir, "long_panel"), lines)
+    return publish_and_read(merged, state_dir, "long_panel")
+
+
+def sitrep_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stored long panel after merging the history, then the update (latest-wins)."""
+    state_dir = state_dir or work_dir(spark, "long-panel")
     history, update = split_at(Landing(spark, data_dir))
-    return I.values(I.merge(I.winners(history), update))
+    merge_into_stored(history, state_dir)
+    return I.values(merge_into_stored(update, state_dir))
 
 
 def sitrep_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import models as M
 from ..operators import series as S
 from ..session import work_dir
+from ..sources.sinks import publish_together, read_published
 from .context import Landing
 from .features import anomaly_features, final_training, supervised_frame, training_frame
 
@@ -53,13 +54,51 @@ def score_anomalies(features: DataFrame, gamma: float = 0.005, nu: float = 0.05)
     return model.transform(scaled).drop(*scaled_cols)
 
 
-def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every final zone-day with its anomaly score, prediction and split."""
-    land = Landing(spark, data_dir)
-    feats = anomaly_input(land)
-    scored = score_anomalies(feats)
+def anomaly_detection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every final zone-day with its anomaly score, prediction and split.
+
+    Writes the tables ``scored_zone_days`` and ``flagged_anomalies`` (flagged
+    test rows with the flagged counts of both splits) to ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "anomalies")
+    feats = anomaly_input(Landing(spark, data_dir))
     cols = [c for c in feats.columns if c != "split"]
-    return scored.select(*cols, "prediction", "anomaly_score", "split").orderBy("date", "zone")
+    scored = score_anomalies(feats).select(*cols, "prediction", "anomaly_score", "split").persist()
+    publish_together({"scored_zone_days": scored, "flagged_anomalies": flagged(scored)}, out_dir)
+    scored.unpersist()
+    return read_published(spark, out_dir, "scored_zone_days").orderBy("date", "zone")
+
+
+def first_rises(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """Adds ``rise_date`` and ``days_to_rise``: when the zone next reports more than ``confirmed_cases``.
+
+    A zone's reports are one array, as long as the calendar at most.
+    """
+    reports = (panel.filter(F.col(S.CONFIRMED).isNotNull()).groupBy("zone")
+               .agg(F.collect_list(F.struct("date", F.col(S.CONFIRMED).alias("cases"))).alias("reports")))
+    higher = F.filter("reports", lambda r: (r.getField("date") > F.col("date"))
+                      & (r.getField("cases") > F.col("confirmed_cases")))
+    return (rows.join(reports, "zone", "left")
+            .withColumn("rise_date", F.array_min(F.transform(higher, lambda r: r.getField("date"))))
+            .withColumn("days_to_rise", F.datediff("rise_date", "date")).drop("reports"))
+
+
+def anomaly_flag_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether and how soon confirmed cases rose after each test zone-day, flagged or not.
+
+    Writes the rows and ``rise_shares``, the share of flagged and of unflagged
+    rows that a rise followed, to ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "anomaly-validation")
+    test = anomaly_detection_job(spark, data_dir).filter(F.col("split") == "test").select(
+        "zone", "date", "anomaly_score", (F.col("prediction") == -1).alias("flagged"),
+        F.col(S.CONFIRMED).alias("confirmed_cases"))
+    found = first_rises(test, Landing(spark, data_dir).panel).persist()
+    shares = found.groupBy("flagged").agg(F.count("*").alias("n_rows"),
+                                          F.avg(F.col("rise_date").isNotNull().cast("int")).alias("share_with_rise"))
+    publish_together({"flag_validation": found, "rise_shares": shares}, out_dir)
+    found.unpersist()
+    return read_published(spark, out_dir, "flag_validation")
 
 
 def one_class_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,10 +276,48 @@ def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_type string, path string, n_scored bigint, max_abs_diff double")
 
 
-def outbreak_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both classifiers' test probabilities next to the label."""
-    _, train, test, weights = _split(Landing(spark, data_dir))
-    rf = score(fit_forest(train, weights), test).select("health_zone", "date", F.col("probability").alias("rf_probability"))
-    nn = score(fit_network(train, weights), test).select("health_zone", "date", F.col("probability").alias("nn_probability"))
-    return (test.select("health_zone", "date", LABEL).join(rf, ["health_zone", "date"])
-            .join(nn, ["health_zone", "date"]))
+def assert_same_scores(a: DataFrame, b: DataFrame) -> None:
+    keys = ["health_zone", "date"]
+    pairs = a.select(*keys, F.col("probability").alias("a")).join(b.select(*keys, F.col("probability").alias("b")), keys)
+    if not pairs.filter(F.abs(F.col("a") - F.col("b")) > 1e-9).isEmpty():
+        raise ValueError("a saved classifier scores differently after loading")
+
+
+def outbreak_risk_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both classifiers' test probabilities next to the label.
+
+    Saves the fitted pipelines and scores with the reloaded ones.  Writes the
+    tables ``labelled_zone_days``, ``risk_scores``, ``classifier_evaluation``
+    and ``saved_models`` (where each pipeline lies) to ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "outbreak-risk")
+    models_dir = work_dir(spark, "risk-models")
+    table, train, test, weights = _split(Landing(spark, data_dir))
+    keys = ["health_zone", "date"]
+    result, reports, kept = test.select(*keys, LABEL), [], [table]
+    for name, fit, column in (("rf", fit_forest, "rf_probability"), ("keras", fit_network, "nn_probability")):
+        fitted = fit(train, weights)
+        fitted.write().save(f"{models_dir}/{name}")
+        scored = score(load_model(models_dir, name), test).select(*keys, LABEL, "probability", "prediction").persist()
+        kept.append(scored)
+        assert_same_scores(score(fitted, test), scored)
+        reports.append(M.class_evaluation(scored, LABEL, "prediction", "probability")
+                       .select(F.lit(name).alias("model_type"), "*"))
+        result = result.join(scored.select(*keys, F.col("probability").alias(column)), keys)
+    publish_together({
+        "labelled_zone_days": table,
+        "risk_scores": result,
+        "classifier_evaluation": reports[0].unionByName(reports[1]),
+        "saved_models": spark.createDataFrame([(n, f"{models_dir}/{n}") for n in MODEL_TYPES],
+                                              "model_type string, path string"),
+    }, out_dir)
+    for df in kept:
+        df.unpersist()
+    return read_published(spark, out_dir, "risk_scores")
+
+
+def classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1, accuracy and average precision of both classifiers on test rows."""
+    out_dir = work_dir(spark, "outbreak-risk")
+    outbreak_risk_job(spark, data_dir, out_dir)
+    return read_published(spark, out_dir, "classifier_evaluation")

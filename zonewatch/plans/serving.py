@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import watchlist as W
 from ..session import work_dir
+from ..sources.sinks import publish_and_read
 from .context import Landing
 from .models import anomaly_input, labelled, risk_scores, save_models, score_anomalies
 
@@ -23,20 +24,20 @@ def build_snapshot(land: Landing, model_dir: str | None = None) -> DataFrame:
     return W.snapshot(land.panel, land.boundaries, land.epicenter_minutes, land.population, scored, risk)
 
 
-def zone_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One served row per zone."""
-    land = Landing(spark, data_dir)
-    return build_snapshot(land).select(*W.SNAPSHOT_COLUMNS)
+def zone_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One served row per zone, written to ``out_dir`` in place of the snapshot before."""
+    snapshot = build_snapshot(Landing(spark, data_dir)).select(*W.SNAPSHOT_COLUMNS)
+    return publish_and_read(snapshot, out_dir or work_dir(spark, "snapshot"), "zone_snapshot")
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """All zones ranked by warning score."""
-    return W.watchlist(zone_snapshot(spark, data_dir).persist())
+    return W.watchlist(zone_snapshot(spark, data_dir))
 
 
 def zone_risk_lookup(spark: SparkSession, data_dir: str, requested: list[str] | None = None) -> DataFrame:
     """Snapshot rows of the requested zone names, in any case."""
-    return W.lookup(zone_snapshot(spark, data_dir).persist(), requested or DEFAULT_LOOKUP)
+    return W.lookup(zone_snapshot(spark, data_dir), requested or DEFAULT_LOOKUP)
 
 
 def risk_map_features(spark: SparkSession, data_dir: str) -> DataFrame:

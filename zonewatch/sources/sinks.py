@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 POINTER = "_CURRENT.json"
 
 
+def publish_and_read(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Publish one table, replacing the version that readers saw before, and read it back."""
+    publish_together({name: df}, out_dir)
+    return read_published(df.sparkSession, out_dir, name)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -62,6 +68,11 @@ def read_pointer(spark: SparkSession, path: str) -> dict:
     return json.loads(line)
 
 
+def is_published(spark: SparkSession, out_dir: str) -> bool:
+    fs, jvm = _fs(spark, out_dir)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{POINTER}"))
+
+
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of the current published version."""
     pointer = read_pointer(spark, f"{out_dir.rstrip('/')}/{POINTER}")
