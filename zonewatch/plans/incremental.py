@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import incremental as I
+from ..operators import panel as P
+from ..operators import watchlist as W
 from ..session import work_dir
-from ..sources.sinks import is_published, publish_and_read, read_published
+from ..sources.sinks import is_published, publish_and_read, publish_together, read_published
 from .context import Landing
+from .serving import build_snapshot, latest_risk
 
 # Update cut: lines received from this instant on form the update.
 CUT = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
 
+LOG_COLUMNS = ["run_day", "last_date", "n_new", "n_changed", "n_unchanged", "n_zones", "n_keys"]
+
 
 def split_at(land: Landing, cut: dt.datetime = CUT):
     ts = F.lit(cut).cast("timestamp")
@@ -65,3 +70,41 @@ def sitrep_change_classification(spark: SparkSession, data_dir: str) -> DataFram
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch, lines arriving for days already passed."""
     return I.late_arrivals(Landing(spark, data_dir).sitrep)
+
+
+def incremental_update(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge every arrival day that ``state_dir`` does not hold yet, and log what each day changed.
+
+    Publishes a new version of these tables together: the long panel, the log with
+    one row per arrival day, the quarantine of undated lines, the risk predictions
+    and the served snapshot.  A day counts as merged once it is in the log, so run
+    the job when the day's deliveries are complete.  With no new day nothing changes.
+    """
+    state_dir = state_dir or work_dir(spark, "daily-update")
+    land = Landing(spark, data_dir)
+    arrived = land.sitrep_lines.select(I.arrival_day().alias("run_day")).filter("run_day is not null").distinct()
+    lines = land.sitrep.filter(F.col("received_at").isNotNull())
+    state = log = quarantine = None
+    if is_published(spark, state_dir):
+        state, log, quarantine = (read_published(spark, state_dir, t) for t in ("long_panel", "update_log", "quarantine"))
+        last = log.agg(F.max("run_day")).first()[0]
+        arrived = arrived.filter(F.col("run_day") > F.lit(last))
+        if arrived.isEmpty():
+            return log.select(*LOG_COLUMNS)
+        lines = lines.filter(I.arrival_day() > F.lit(last))
+    changes = I.daily_changes(state, lines, arrived).select(*LOG_COLUMNS)
+    undated = P.undated_rows(lines)
+    # Predictions and snapshot read the panel several times, so it is merged once.
+    merged = (I.winners(lines) if state is None else I.merge(state, lines)).persist()
+    land.panel = I.panel_from_state(merged)
+    risk = latest_risk(land, work_dir(spark, "risk-models")).persist()
+    publish_together({
+        "long_panel": merged,
+        "update_log": changes if log is None else log.unionByName(changes),
+        "quarantine": undated if quarantine is None else quarantine.unionByName(undated).dropDuplicates(["path", "line_no"]),
+        "risk_predictions": risk,
+        "zone_snapshot": build_snapshot(land, risk).select(*W.SNAPSHOT_COLUMNS),
+    }, state_dir)
+    merged.unpersist()
+    risk.unpersist()
+    return read_published(spark, state_dir, "update_log").select(*LOG_COLUMNS)

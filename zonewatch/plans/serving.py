@@ -3,24 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import watchlist as W
 from ..session import work_dir
 from ..sources.sinks import publish_and_read
 from .context import Landing
-from .models import anomaly_input, labelled, risk_scores, save_models, score_anomalies
+from .models import LABEL, anomaly_input, labelled, risk_scores, save_models, score_anomalies
 
+RISK_SCHEMA = ("health_zone string, date date, model_type string, probability double, "
+               "probability_display string, high_risk boolean")
 DEFAULT_LOOKUP = ["KIVALU CENTRE", "kivalu centre"]
 
 
-def build_snapshot(land: Landing, model_dir: str | None = None) -> DataFrame:
-    """Snapshot from the panel, attributes, anomaly scores and the saved
-    forest's latest-day probabilities."""
-    folder = model_dir or work_dir(land.spark, "risk-models")
-    if model_dir is None:
-        save_models(land, folder, ("rf",))
-    risk = risk_scores(labelled(land).drop("split"), folder, "rf")
-    scored = score_anomalies(anomaly_input(land))
+def latest_risk(land: Landing, model_dir: str) -> DataFrame:
+    """Risk predictions of a forest fitted now and saved in ``model_dir``; none while the reports hold only one class."""
+    rows = labelled(land).persist()
+    classes = rows.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()).select(LABEL).distinct().count()
+    if classes < 2:
+        return land.spark.createDataFrame([], RISK_SCHEMA)
+    save_models(land, model_dir, ("rf",))
+    return risk_scores(rows.drop("split"), model_dir, "rf")
+
+
+def build_snapshot(land: Landing, risk: DataFrame | None = None) -> DataFrame:
+    """Snapshot from the panel, attributes, anomaly scores and the latest risk
+    predictions.  Zones score 0 while there is nothing to learn from."""
+    if risk is None:
+        risk = latest_risk(land, work_dir(land.spark, "risk-models"))
+    features = anomaly_input(land).persist()
+    if features.filter(F.col("split") == "train").isEmpty():
+        scored = land.spark.createDataFrame([], "zone string, date date, anomaly_score double")
+    else:
+        scored = score_anomalies(features)
     return W.snapshot(land.panel, land.boundaries, land.epicenter_minutes, land.population, scored, risk)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import incremental as I
 from ..operators import panel as P
 from ..operators import series as S
-from ..sources.fragments import SITREP_METRICS, parse_sitrep
+from ..sources.fragments import parse_sitrep
 from ..sources.landing import read_stream
 from . import tables as TB
 
@@ -24,13 +24,6 @@ STATE_SCHEMA = ("zone string, date date, metric string, "
                 "win struct<received_at: timestamp, path: string, line_no: int, v: double>, _bucket int")
 
 
-def panel_from_state(state: DataFrame) -> DataFrame:
-    """Wide zone-day panel from long winner rows."""
-    vals = I.values(state)
-    aggs = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in SITREP_METRICS]
-    return vals.groupBy("zone", "date").agg(*aggs)
-
-
 class SitrepRefresh:
     """Maintain the long state, the zone-day panel and the growth ratio from a
     stream of landed sitrep lines."""
@@ -67,7 +60,7 @@ class SitrepRefresh:
             merged = I.merge(old.drop("_bucket"), rows.drop("_bucket")).withColumn("_bucket", TB.bucket(F.col("zone")))
             TB.rewrite_buckets(merged, self.state_path, f"{self.state_dir}/staging/state-{batch_id}")
             state = spark.read.schema(STATE_SCHEMA).parquet(self.state_path).filter(F.col("_bucket").isin(buckets))
-            panel = panel_from_state(state).withColumn("_bucket", TB.bucket(F.col("zone")))
+            panel = I.panel_from_state(state).withColumn("_bucket", TB.bucket(F.col("zone")))
             TB.rewrite_buckets(panel, self.panel_path, f"{self.state_dir}/staging/panel-{batch_id}")
             panel = spark.read.parquet(self.panel_path).filter(F.col("_bucket").isin(buckets))
             growth = S.growth_ratio(panel).withColumn("_bucket", TB.bucket(F.col("zone")))
