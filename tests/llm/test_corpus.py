@@ -268,13 +268,38 @@ def test_repeated_runs_go_and_the_rest_stays(spark, docs, empty):
             (11, "Short line.\n" * 3), (12, "Short line.\nUnique words stay."), (None, "Nothing repeated here.")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_runs.remove_repeated_runs(table).collect()}
-    first = passage.split(". ")[0]
-    assert got == {**dict(rows), 7: "", 9: f"Other text, no stop {first}. Last line."}
+    assert got == {**dict(rows), 7: "", 9: "Other text, no stop Last line."}
     again = line_runs.remove_repeated_runs(docs, count_column="hits")
     assert again.count() == docs.count() and set(again.columns) == set(docs.columns)
     assert line_runs.remove_repeated_runs(empty).count() == 0
 
 
+def test_every_repeated_passage_goes_wherever_it_starts(spark):
+    rng = random.Random(4)
+    pool = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (49, 50, 51, 64, 99, 300)]
+    rows = [(1, "alone " + pool[1] + " é\u2003end"), (2, "\n".join(pool)), (3, None), (4, ""), (5, pool[3]), (5, pool[3] + " tail"), (6, "so " * 120)]
+    for i in range(7, 60):
+        parts = [f"own{i}x{k} " * rng.randrange(3) + " ".join(rng.choice(pool).split()[rng.randrange(30):]) for k in range(4)]
+        rows.append((i, rng.choice([" ", "\n", ". ", "\xa0"]).join(parts)))
+    owners = defaultdict(set)
+    for i, t in rows:
+        words = (t or "").split()
+        for k in range(len(words) - 49):
+            owners[tuple(words[k:k + 50])].add(i)
+    want = []
+    for i, t in rows:
+        words, gone, seen = (t or "").split(), set(), set()
+        for k in range(len(words) - 49):
+            window = tuple(words[k:k + 50])
+            if window in seen or min(owners[window]) < i:
+                gone.update(range(k, k + 50))
+            seen.add(window)
+        want.append((i, [w for k, w in enumerate(words) if k not in gone]))
+    got = line_runs.remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], (r["text"] or "").split()) for r in got) == sorted(want)
+    assert all(r["text"] == "" for r in got if r["lines_deleted"] and not (r["text"] or "").split())
+
+
 def test_fm_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     for symbols in (1, 3, 40):
