@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import defaultdict
 from itertools import combinations
@@ -262,6 +263,19 @@ def test_licences(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_in_wrapped_comments(spark):
+    known = licences.LICENCE_TEXTS
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    texts = {"MIT": " ".join(known["MIT"]), "ISC": known["ISC"][0], "BSD-2-Clause": " ".join(known["BSD-2-Clause"]),
+             "Apache-2.0": " ".join(known["Apache-2.0"]),
+             "GPL-3.0": gnu.format("program", ":", "General", ",", 3)}
+    rows = [(name + mark, f"/* Copyright Example Works\n{mark}" + f"\n{mark}".join(textwrap.wrap(text, 72)) + "\n*/ int x;")
+            for name, text in texts.items() for mark in ("", " * ", "# ", "// ")]
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {name + mark: [name] for name in texts for mark in ("", " * ", "# ", "// ")}
+
+
 def test_repeated_runs_go_and_the_rest_stays(spark, docs, empty):
     passage = " ".join(f"Word{i} and word{i + 1} went to place{i}." for i in range(10))
     rows = [(5, f"First text here. {passage} The end."), (9, f"Other text, no stop {passage}\nLast line."), (7, passage), (8, None),

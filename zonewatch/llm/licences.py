@@ -1,8 +1,9 @@
 """Find licences in texts by their sentences.
 
-Every sentence is normalised and looked up among known licence sentences.  What
-is left of a text is a sequence of sentence ids, in which each licence's rule,
-an ordered list of ids, is searched.
+Texts and known licence sentences are normalised to plain words, so line breaks,
+comment marks and punctuation make no difference.  The known sentences found in
+a text make a sequence of sentence ids, in which the licences' rules, ordered
+lists of ids, are searched; where several fit, the longest wins.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Sentences of licence texts and of the standard notices, in order.
@@ -64,10 +65,15 @@ def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
     return ids, rules
 
 
-def _sentences(text: Column) -> Column:
-    """Normalised sentences, cut at line feeds and after a mark that a space follows."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), r"[.!?:;]+\s+|\n+|[.!?:;]+$", "\u0001"),
-                                           r"[^a-z0-9\u0001]+", " ")), " ?\u0001 ?")
+def _any_of(phrases: list[list[str]]) -> str:
+    """A pattern for the longest of several phrases; words that they start with in common are compared once."""
+    rests: dict[str, list[list[str]]] = {}
+    for first, *rest in filter(None, phrases):
+        rests.setdefault(first, []).append(rest)
+    if not rests:
+        return ""
+    options = "|".join(rf"{word}\b{_any_of(rest)}" for word, rest in rests.items())
+    return f" (?:{options})" if [] not in phrases else f"(?: (?:{options}))?"
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -78,12 +84,16 @@ def find_licences(docs: DataFrame) -> DataFrame:
     sorted.  Both are empty for null and empty texts.
     """
     ids, rules = known_sentences()
-    lookup = F.create_map(*(F.lit(x) for pair in ids.items() for x in pair))
-    longest = max(map(len, ids))
-    candidates = F.filter(_sentences(F.coalesce("text", F.lit(""))), lambda s: F.length(s).between(5, longest))
-    found = F.filter(F.transform(candidates, lambda s: F.element_at(lookup, s)), lambda i: i.isNotNull())
-    sequence = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
-    matched = F.array(*(F.when(F.contains(F.col("sequence"), F.lit(f"|{'|'.join(own)}|")), F.lit(licence))
-                        for licence, own in rules))
-    return (docs.select("doc_id", found.alias("sentence_ids")).withColumn("sequence", sequence)
-            .select("doc_id", F.sort_array(F.array_distinct(F.array_compact(matched))).alias("licences"), "sentence_ids"))
+    lookup = F.create_map(*(F.lit(x) for sentence, i in ids.items() for x in (f" {sentence}", i)))
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), "[^a-z0-9]+", " "))
+    words = F.regexp_replace(words, "^ +", " ")
+    found = F.transform(F.regexp_extract_all(words, F.lit(_any_of([s.split() for s in ids])), F.lit(0)),
+                        lambda s: F.element_at(lookup, s))
+    by_rule = {"".join(f"|{i}" for i in own): licence for licence, own in rules}
+    longest_first = "|".join(re.escape(r) for r in sorted(by_rule, key=lambda r: (-r.count("|"), r)))
+    licence_of = F.create_map(*(F.lit(x) for pair in by_rule.items() for x in pair))
+    sequence = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"))
+    matched = F.transform(F.regexp_extract_all(sequence, F.lit(rf"(?:{longest_first})(?=\||$)"), F.lit(0)),
+                          lambda r: F.element_at(licence_of, r))
+    return (docs.select("doc_id", found.alias("sentence_ids"))
+            .select("doc_id", F.sort_array(F.array_distinct(matched)).alias("licences"), "sentence_ids"))
