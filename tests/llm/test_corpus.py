@@ -267,13 +267,20 @@ def test_licences_in_wrapped_comments(spark):
     known = licences.LICENCE_TEXTS
     gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
            "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    bsd3 = [*known["BSD-2-Clause"], "Neither the name of Example Works nor the names of its contributors " + licences.ENDORSEMENT]
     texts = {"MIT": " ".join(known["MIT"]), "ISC": known["ISC"][0], "BSD-2-Clause": " ".join(known["BSD-2-Clause"]),
-             "Apache-2.0": " ".join(known["Apache-2.0"]),
-             "GPL-3.0": gnu.format("program", ":", "General", ",", 3)}
+             "BSD-3-Clause": " ".join(f"{i}. {s}" for i, s in enumerate(bsd3)), "Apache-2.0": " ".join(known["Apache-2.0"]),
+             "GPL-3.0": gnu.format("program", ":", "General", ",", 3), "GPL-2.0": gnu.format("program", ";", "General", ";", 2),
+             "LGPL-2.1": gnu.format("library", ";", "Lesser General", ";", 2.1), "AGPL-3.0": gnu.format("program", ":", "Affero General", ",", 3),
+             "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not distributed",
+             "Unlicense": "This is free and unencumbered software released into the public domain.",
+             "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."}
     rows = [(name + mark, f"/* Copyright Example Works\n{mark}" + f"\n{mark}".join(textwrap.wrap(text, 72)) + "\n*/ int x;")
             for name, text in texts.items() for mark in ("", " * ", "# ", "// ")]
     got = {r["doc_id"]: r["licences"] for r in licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
     assert got == {name + mark: [name] for name in texts for mark in ("", " * ", "# ", "// ")}
+    both = spark.createDataFrame([(1, texts["BSD-3-Clause"] + "\n\n" + texts["BSD-2-Clause"])], "doc_id long, text string")
+    assert licences.find_licences(both).first()["licences"] == ["BSD-2-Clause", "BSD-3-Clause"]
 
 
 def test_repeated_runs_go_and_the_rest_stays(spark, docs, empty):

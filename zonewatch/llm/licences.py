@@ -14,6 +14,12 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BSD = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."]
+#: The name before it differs from text to text.
+ENDORSEMENT = "may be used to endorse or promote products derived from this software without specific prior written permission."
 #: Sentences of licence texts and of the standard notices, in order.
 LICENCE_TEXTS = {
     "MIT": [
@@ -22,15 +28,43 @@ LICENCE_TEXTS = {
         "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": [*BSD, ENDORSEMENT],
+    "BSD-4-Clause": [*BSD, "All advertising materials mentioning features or use of this software must display the following acknowledgement:", ENDORSEMENT],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0 (the \"License\");",
         "you may not use this file except in compliance with the License."],
-    "GPL-3.0": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+}
+GNU = {"GPL-2.0": ("General", "2", "June 1991"), "GPL-3.0": ("General", "3", "29 June 2007"),
+       "LGPL-2.0": ("Library General", "2", "June 1991"), "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+       "LGPL-3.0": ("Lesser General", "3", "29 June 2007"), "AGPL-3.0": ("Affero General", "3", "19 November 2007")}
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Sentences, titles and parts of them that each name a licence on their own.
+LICENCE_MARKS = {
+    "ISC": ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\""],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0 1. Definitions", "Mozilla Public License, version 2.0 1. Definitions"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0", "Eclipse Public License - v 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003", "Distributed under the Boost Software License, Version 1.0."],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal"],
+    **{licence: [f"GNU {kind} Public License Version {version}, {day}",
+                 *(f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License {rest}" for rest in (
+                     f"as published by the Free Software Foundation, either version {version} of the License",
+                     f"as published by the Free Software Foundation, version {version} of the License",
+                     f"as published by the Free Software Foundation, version {version}",
+                     f"version {version} as published by the Free Software Foundation"))]
+       for licence, (kind, version, day) in GNU.items()},
+    **{f"CC-{k}-4.0": [f"Creative Commons {name} 4.0 International {rest}" for rest in ("License", "Public License")]
+       for k, name in CREATIVE_COMMONS.items()},
+    **{f"CC-{k}-3.0": [f"Creative Commons {name.replace('NoDerivatives', 'NoDerivs')} 3.0 {rest}" for rest in ("License", "Unported")]
+       for k, name in CREATIVE_COMMONS.items()},
 }
 #: Names by which one-sentence notices call a licence.
 LICENCE_NAMES = {
@@ -42,7 +76,7 @@ LICENCE_NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0"],
-    **{f"CC-{k}-4.0": [f"CC {k} 4.0"] for k in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
+    **{f"CC-{k}-4.0": [f"CC {k} 4.0"] for k in CREATIVE_COMMONS},
 }
 NOTICES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under",
            "This file is licensed under", "This software is released under")
@@ -58,6 +92,9 @@ def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
     for licence, sentences in LICENCE_TEXTS.items():
         own = [ids.setdefault(_normal(s), f"{licence}:{i}") for i, s in enumerate(sentences, 1)]
         rules.append((licence, own))
+    for licence, marks in LICENCE_MARKS.items():
+        for i, mark in enumerate(marks, 1):
+            rules.append((licence, [ids.setdefault(_normal(mark), f"{licence}:mark{i}")]))
     for licence, names in LICENCE_NAMES.items():
         for notice, name in product(NOTICES, names):
             ids.setdefault(_normal(f"{notice} {name}"), f"{licence}:notice")
