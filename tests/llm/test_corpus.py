@@ -131,6 +131,15 @@ def test_distrust_runs_against_links(spark):
     assert "victim" not in got
 
 
+def test_every_linker_of_a_blocked_host_is_blocked(spark):
+    pages = [(0, "http://bad.net/", None), (1, "http://busy.io/", "".join(f"<a href='//{h}/'>" for h in ("bad.net", "a.io", "b.io", "c.io")))]
+    pages += [(i, f"http://fan{i}.io/", "<a href='http://bad.net/'>") for i in range(2, 42)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame([("net/", "block")], "rule string, verdict string")
+    got = {r["page_id"]: r["verdict"] for r in url_trust.judge_urls(table, rules).collect()}
+    assert got == {i: "allow" if i == 1 else "block" for i in range(42)}
+
+
 def test_language(spark, docs, empty):
     made = {"aa": ["kato", "miru", "sen", "tolak"], "bb": ["wüst", "grön", "fjel", "odd"]}
     rng = random.Random(1)

@@ -2,7 +2,8 @@
 
 Hosts that the rules allow are seeds of trust, which flows along links
 (personalised PageRank).  Hosts that they block are seeds of distrust, which
-flows against the links: who links to a blocked host is suspect.
+flows against the links: who links to a blocked host is suspect, by the share of its
+links that lead there and however many others do the same.
 """
 
 from __future__ import annotations
@@ -53,14 +54,14 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 30, least: float = 1e-4) -> DataFrame:
     """``host, trust, distrust`` from ``seeds`` of the same columns, spread over ``links``.
 
-    Trust follows links, distrust runs against them; a host divides either among
-    its neighbours by number of links.  Ends when no host changes by ``least``.
+    Trust follows links, and a host divides it among those it links to.  Distrust
+    runs against them: a host gets the mean distrust of those it links to.  Both
+    count by number of links.  Ends when no host changes by ``least``.
     """
     out = links.groupBy("source").agg(F.sum("n").alias("all"))
-    into = links.groupBy("target").agg(F.sum("n").alias("all"))
     edges = stored(links.join(out, "source").select(F.lit("trust").alias("kind"), F.col("source").alias("host"),
                                                     F.col("target").alias("to"), (F.col("n") / F.col("all")).alias("part"))
-                   .unionByName(links.join(into, "target").select(
+                   .unionByName(links.join(out, "source").select(
                        F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"),
                        (F.col("n") / F.col("all")).alias("part"))), "host-edges")
     start = reduce(DataFrame.unionByName, (seeds.where(F.col(k) > 0).select(F.lit(k).alias("kind"), "host", (
