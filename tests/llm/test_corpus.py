@@ -156,6 +156,14 @@ def test_language(spark, docs, empty):
     assert nothing.predict(["kato"]) == (["und"], [0.0])
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rng = random.Random(3)
+    made = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(5)] for i in range(140)}
+    rows = [(i, " ".join(rng.choices(words, k=40)), lang) for i, (lang, words) in enumerate([*made.items()] * 3)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict([" ".join(words) for words in made.values()])[0] == list(made)
+
+
 def test_toxicity_learns_stems_and_sees_through_disguises(spark, docs):
     rng = random.Random(2)
     rows = [(i, prose(50, rng) + (" you grumpface snotling" if i % 4 == 0 else "")) for i in range(200)]

@@ -1,6 +1,7 @@
 """Language identification with a Bloom filter whose slots are language bitmasks.
 
-Each slot of the filter holds one bit per language.  The slots of an n-gram,
+Each slot of the filter holds one bit per language, in as many 64-bit words as
+the languages need.  The slots of an n-gram,
 combined by AND, name all languages that contain it at once.  A text's count
 for a language is the number of its n-grams with the language's bit, less those
 expected from false positives; the largest count decides.
@@ -9,6 +10,7 @@ expected from false positives; the largest count decides.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -70,20 +72,24 @@ def _slots(code: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    languages: list[str]  # at most 64
-    slots: np.ndarray
+    languages: list[str]
+    slots: np.ndarray  # one row for each 64 languages
     false_rate: np.ndarray  # of each language
 
     @classmethod
     def build(cls, grams: list[tuple[str, int]]) -> LanguageFilter:
         """From pairs of a language and the code of an n-gram that it contains."""
-        languages = sorted({lang for lang, _ in grams})
-        slots = np.zeros(SLOTS, np.uint64)
+        own = defaultdict(list)
+        for lang, gram in grams:
+            own[lang].append(gram)
+        languages = sorted(own)
+        slots = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+        filled = []
         for i, lang in enumerate(languages):
-            own = np.array([g for x, g in grams if x == lang], np.uint32)
-            for slot in _slots(own):
-                slots[slot] |= np.uint64(1 << i)
-        filled = [np.count_nonzero(slots >> np.uint64(i) & np.uint64(1)) / SLOTS for i in range(len(languages))]
+            row, bit = slots[i // 64], np.uint64(1 << i % 64)
+            for slot in _slots(np.array(own[lang], np.uint32)):
+                row[slot] |= bit
+            filled.append(np.count_nonzero(row & bit) / SLOTS)
         return cls(languages, slots, np.array(filled) ** len(HASHES))
 
     def predict(self, texts: list[str | None], room: int = 1 << 19) -> tuple[list[str], list[float]]:
@@ -92,13 +98,15 @@ class LanguageFilter:
         found = np.zeros((len(self.languages), len(texts)))
         for which, group in _pieces(texts, room):
             code, inside, starts = _grams(group)
-            mask = np.where(inside, ~np.uint64(0), np.uint64(0))
-            for slot in _slots(code):
-                mask &= self.slots[slot]
             np.add.at(total, which, np.add.reduceat(inside, starts, dtype=np.int64))
-            for i in range(len(self.languages)):
-                bit = (mask >> np.uint64(i)).astype(np.uint8) & 1
-                np.add.at(found[i], which, np.add.reduceat(bit, starts, dtype=np.int64))
+            places = list(_slots(code))
+            for first, row in zip(range(0, len(self.languages), 64), self.slots):
+                mask = np.where(inside, ~np.uint64(0), np.uint64(0))
+                for slot in places:
+                    mask &= row[slot]
+                for i in range(first, min(first + 64, len(self.languages))):
+                    bit = (mask >> np.uint64(i - first)).astype(np.uint8) & 1
+                    np.add.at(found[i], which, np.add.reduceat(bit, starts, dtype=np.int64))
         rate = self.false_rate[:, None]
         share = np.clip((found - total * rate) / (1 - rate) / np.maximum(total, 1), 0, 1)
         langs, scores = [], []
@@ -121,10 +129,9 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 1000, grams_pe
     hash of their ids; rows with a null in any of the three columns teach
     nothing.  A language contains an n-gram that it uses at least ``least``
     times and at least a third as often as the language that uses it most.
-    Of more than 64 languages, the 64 with the most documents are learned.
     """
     labelled = labelled.select("doc_id", "text", "lang").dropna()
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilter.build([])
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(1e6 * docs_per_language / n))))
@@ -159,7 +166,7 @@ def with_language(docs: DataFrame, model: LanguageFilter, least_score: float | N
     """
     docs = docs.drop("lang_pred", "score")
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # grows with the number of languages only
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
