@@ -1,7 +1,7 @@
 """Named corpus jobs: ``job(spark, data_dir) -> DataFrame`` over a folder of Parquet tables.
 
 The folder holds ``documents`` (``doc_id, text, lang, source, n_chars``), ``pages``,
-``benchmark`` and ``labels``.  Tokenizer files are taken from the folder that
+``benchmark``, ``labels`` and ``embeddings``.  Tokenizer files are taken from the folder that
 the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewatch.llm import (decontamination, language_id, licences, line_runs, packing, simhash, sketches, token_files,
-                           toxicity, url_trust)
+from zonewatch.llm import (decontamination, infill, language_id, licences, line_runs, packing, secret_spans, simhash, sketches,
+                           token_files, toxicity, url_trust, vector_codes)
 from zonewatch.llm.common import bucket_of_five, documents, held_out
 
 #: URL rules by domain and start of path, with what they say.
@@ -82,3 +82,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in each document."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return decontamination.contamination_report(documents(spark, data_dir), benchmark, size=10)
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rewritten for fill-in-the-middle training, with digests of the new text and of the one rebuilt from it."""
+    return infill.with_digests(infill.fill_in_middle(documents(spark, data_dir)))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, by patterns and by a tagger fitted on the corpus."""
+    docs = documents(spark, data_dir)
+    return secret_spans.secret_report(docs, secret_spans.learn_secrets(docs))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte code of every embedding, and how far it is off."""
+    return vector_codes.code_report(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
