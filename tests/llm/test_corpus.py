@@ -6,12 +6,14 @@ import random
 import re
 import textwrap
 import zlib
+from array import array
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from zonewatch.llm import (decontamination, language_id, licences, line_runs, packing, simhash, sketches, token_files,
                            toxicity, url_trust)
@@ -146,7 +148,9 @@ def test_language(spark, docs, empty):
     rows = [(i, " ".join(rng.choices(made[lang], k=30)), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
     model = language_id.learn_languages(spark.createDataFrame([*rows, (None, "x", "aa"), (900, None, "aa"), (901, "y", None)],
                                                               "doc_id long, text string, lang string"))
-    assert model.predict(["kato sen miru", "grön fjel odd", "12 !?", None, ""])[0] == ["aa", "bb", "und", "und", "und"]
+    assert model.predict(["kato sen miru", "grön fjel odd", "12 !?", None, "", "½ ²"])[0] == ["aa", "bb"] + ["und"] * 4
+    same = language_id.LanguageFilter.build([("bb", 1), ("aa", 1)])
+    assert same.predict(["kato"])[0] == ["aa"]  # ties go to the first in the alphabet
     long = "odd fjel " * 200_000
     assert model.predict([long, "sen"])[0] == ["bb", "aa"]
     found = language_id.with_language(docs, model)
@@ -186,10 +190,11 @@ def tokenizers():
 
 
 def test_pieces_encode_like_whole_texts(texts, tokenizers):
-    odd = [t or "" for t in texts] + ["  a  b ", "x \ny", "\nfoo", "don't. it's", "tab\tx", "a\xa0b", "İ ΣΑΣ <|endoftext|> á", "\0 q"]
+    odd = [t or "" for t in texts] + ["  a  b ", "x \ny", "\nfoo", "don't. it's", "tab\tx", "a\xa0b", "İ ΣΑΣ <|endoftext|> á", "a <|endoftext|> b", "x<|startoftext|>", "\0 q"]
     for spaces, path in tokenizers.items():
         own = PieceTokenizer(path, spaces, limit=50)
-        assert list(own.encode(odd)) == own.plain(odd)
+        plain = [array("I", e.ids).tobytes() for e in Tokenizer.from_file(path).encode_batch(odd, add_special_tokens=False)]
+        assert list(own.encode(odd)) == plain
 
 
 def test_token_files_round_trip(docs, texts, empty, tokenizers):

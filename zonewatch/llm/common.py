@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import lru_cache
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +25,68 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later stages survive the loss of executors without repeating earlier ones.
     """
     path = work_dir(df.sparkSession, name)
+    for open_ in _passing:
+        open_.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """At the end of this block, remove the tables that ``stored`` wrote within it.
+
+    Yields the list of their folders; those taken out of it stay.
+    """
+    made: list[str] = []
+    _passing.append(made)
+    try:
+        yield made
+    finally:
+        _passing[:] = [x for x in _passing if x is not made]
+        for path in made:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+_kept: list[Callable] = []
+_stage: list[int] = []
+
+
+def kept_in_stage(size: int) -> Callable:
+    """Like ``lru_cache``, for what all tasks of a stage share; the next stage starts without it."""
+    def keep(function: Callable) -> Callable:
+        _kept.append(lru_cache(size)(function))
+        return _kept[-1]
+
+    return keep
+
+
+def _forget_other_stages() -> None:
+    """Workers outlive their stage, so what an earlier one kept in memory goes back to the system."""
+    stage = TaskContext.get().stageId()
+    if _stage and _stage != [stage]:
+        for function in _kept:
+            function.cache_clear()
+        pa.default_memory_pool().release_unused()
+        try:
+            ctypes.CDLL(None).malloc_trim(0)
+        except (AttributeError, OSError):
+            pass  # only some C libraries can give back memory on demand
+    _stage[:] = [stage]
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on the executors."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_other_stages()
+        yield from function(batches)
+
+    return df.mapInArrow(rows, schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,6 @@ expected from false positives; the largest count decides.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,10 +22,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from zonewatch.llm.common import map_batches, slices, stored
 
 GRAM = 4
-SLOTS = 1 << 20
+LEAST_BITS = 20
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters become spaces; bytes beyond ASCII belong to letters.
 FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -65,9 +63,10 @@ def _pieces(texts: list[str | None], room: int) -> Iterator[tuple[list[int], lis
         yield which, group
 
 
-def _slots(code: np.ndarray) -> Iterator[np.ndarray]:
+def _slots(code: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The slots of each n-gram in a filter of ``size`` slots, a power of two."""
     for factor in HASHES:
-        yield (code.astype(np.uint64) * np.uint64(factor)) >> np.uint64(64 - 20)
+        yield (code.astype(np.uint64) * np.uint64(factor)) >> np.uint64(65 - size.bit_length())
 
 
 @dataclass
@@ -83,13 +82,14 @@ class LanguageFilter:
         for lang, gram in grams:
             own[lang].append(gram)
         languages = sorted(own)
-        slots = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+        size = 1 << max(LEAST_BITS, (16 * max(map(len, own.values()), default=1)).bit_length())
+        slots = np.zeros((-(-len(languages) // 64), size), np.uint64)
         filled = []
         for i, lang in enumerate(languages):
             row, bit = slots[i // 64], np.uint64(1 << i % 64)
-            for slot in _slots(np.array(own[lang], np.uint32)):
+            for slot in _slots(np.array(own[lang], np.uint32), size):
                 row[slot] |= bit
-            filled.append(np.count_nonzero(row & bit) / SLOTS)
+            filled.append(np.count_nonzero(row & bit) / size)
         return cls(languages, slots, np.array(filled) ** len(HASHES))
 
     def predict(self, texts: list[str | None], room: int = 1 << 19) -> tuple[list[str], list[float]]:
@@ -99,7 +99,7 @@ class LanguageFilter:
         for which, group in _pieces(texts, room):
             code, inside, starts = _grams(group)
             np.add.at(total, which, np.add.reduceat(inside, starts, dtype=np.int64))
-            places = list(_slots(code))
+            places = list(_slots(code, self.slots.shape[1]))
             for first, row in zip(range(0, len(self.languages), 64), self.slots):
                 mask = np.where(inside, ~np.uint64(0), np.uint64(0))
                 for slot in places:
@@ -111,7 +111,7 @@ class LanguageFilter:
         share = np.clip((found - total * rate) / (1 - rate) / np.maximum(total, 1), 0, 1)
         langs, scores = [], []
         for i, text in enumerate(texts):
-            if not self.languages or not text or not LETTER.search(text):
+            if not self.languages or not text or not any(map(str.isalpha, text)):
                 langs.append(UNKNOWN)
                 scores.append(0.0)
             else:
@@ -121,14 +121,15 @@ class LanguageFilter:
         return langs, scores
 
 
-def learn_languages(labelled: DataFrame, docs_per_language: int = 1000, grams_per_language: int = 30_000,
-                    least: int = 3) -> LanguageFilter:
+def learn_languages(labelled: DataFrame, docs_per_language: int = 1000, least: int = 3) -> LanguageFilter:
     """Learn the n-grams of each language from ``doc_id, text, lang``.
 
     The fit reads about ``docs_per_language`` documents a language, chosen by a
     hash of their ids; rows with a null in any of the three columns teach
     nothing.  A language contains an n-gram that it uses at least ``least``
-    times and at least a third as often as the language that uses it most.
+    times and at least a third as often as the language that uses it most; the
+    filter grows with the n-grams.  Of equally likely languages the first in
+    the alphabet is taken.
     """
     labelled = labelled.select("doc_id", "text", "lang").dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -151,10 +152,8 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 1000, grams_pe
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     top = F.max("rate").over(Window.partitionBy("gram"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     grams = (counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
-             .withColumn("top", top).where((F.col("n") >= least) & (3 * F.col("rate") >= F.col("top")))
-             .withColumn("rank", rank).where(F.col("rank") <= grams_per_language))
+             .withColumn("top", top).where((F.col("n") >= least) & (3 * F.col("rate") >= F.col("top"))))
     return LanguageFilter.build([(r["lang"], r["gram"]) for r in grams.select("lang", "gram").toLocalIterator()])
 
 

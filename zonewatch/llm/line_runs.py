@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from zonewatch.llm.common import map_batches, stored
+from zonewatch.llm.common import kept_in_stage, map_batches, stored
 
 #: A code point that no valid text holds marks where lines end.
 MARK = "\ud800"
@@ -46,7 +45,7 @@ def _mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(6)
+@kept_in_stage(3)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``BASE`` and of its inverse, modulo 2 ** 64."""
     out = []

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from zonewatch.llm import chain_field
-from zonewatch.llm.common import map_batches, slices
+from zonewatch.llm.common import map_batches, slices, stored
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
@@ -181,7 +181,7 @@ def passages(docs: DataFrame, most: int, reach: int = 60) -> list[str]:
             yield pa.record_batch([pa.array(x) for x in zip(*out)], ["secret", "rank", "passage"])
 
     found = map_batches(docs.select("text").where("text is not null"), rows, "secret boolean, rank long, passage string")
-    found = found.dropDuplicates(["rank"])
+    found = stored(found.dropDuplicates(["rank"]), "secret-passages")
     parts = [found.where(side).orderBy("rank").limit(most).collect() for side in ("secret", "not secret")]
     return [r["passage"] for part in parts for r in part]
 

@@ -3,7 +3,8 @@
 Corpora repeat their words, so a worker keeps the ids of the pieces it has
 seen.  Pieces end where a non-space character meets a space or a line feed, a
 place where the supported tokenizers always cut.  Texts with other white space
-go through the tokenizer whole, so the ids never differ from a plain call.
+or with a special token's string go through the tokenizer whole, so the ids
+never differ from a plain call.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+
+from zonewatch.llm.common import kept_in_stage
 
 #: White space on whose meaning Python and the tokenizers may differ.
 UNUSUAL_SPACE = "\x1c\x1d\x1e\x1f\x85"
@@ -28,12 +30,12 @@ class PieceTokenizer:
     memory is begun, into which pieces of the old one move when they are used.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 1_400_000):
+    def __init__(self, path: str, spaces: bool, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.spaces = spaces
         self.limit = limit
         self.known: dict[str, bytes | None] = {}
@@ -93,16 +95,20 @@ class PieceTokenizer:
         """Ids of each text, null as the empty text."""
         for start in range(0, len(texts), 128):
             block = [t or "" for t in texts[start:start + 128]]
-            split = [[""] if any(c in t for c in UNUSUAL_SPACE) else self._pieces(t) for t in block]
+            whole = [any(c in t for c in UNUSUAL_SPACE) or any(s in t for s in self.special) for t in block]
+            split = [[] if w else self._pieces(t) for t, w in zip(block, whole)]
             self._learn(set().union(*split))
-            for text, pieces in zip(block, split):
+            for text, pieces, w in zip(block, split, whole):
+                if w:
+                    yield self.plain([text])[0]
+                    continue
                 try:
                     yield b"".join(map(self.known.__getitem__, pieces))
                 except TypeError:  # a piece that can't stand alone
                     yield self.plain([text])[0]
 
 
-@lru_cache(2)
+@kept_in_stage(1)
 def piece_tokenizer(path: str, spaces: bool) -> PieceTokenizer:
     """One tokenizer for all tasks of a worker, so that later tasks find the words of earlier ones."""
     return PieceTokenizer(path, spaces)

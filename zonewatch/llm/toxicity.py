@@ -14,14 +14,13 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewatch.llm.common import map_batches, slices, stored
+from zonewatch.llm.common import kept_in_stage, map_batches, slices, stored
 
 #: Cyrillic and Greek letters that look like a Latin one.
 LOOKALIKES = dict(zip("аеорсухіјѕԁԛԝьвкмнтгпαβεικνορτυχωη", "aeopcyxijsdqwbbkmhtrnabeiknoptuxwn"))
@@ -33,7 +32,7 @@ HARMLESS = ("trash can", "trash bin", "trash bag", "trash collection", "class cl
 STEM = range(4, 11)  # letters
 
 
-@lru_cache(1)
+@kept_in_stage(1)
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     """For each code point its folded byte (0: dropped, 32: a gap), and the byte it stands in for or 0."""
     fold, stand_in = np.full(0x110000, 32, np.uint8), np.zeros(0x110000, np.uint8)
@@ -101,15 +100,14 @@ class Lexicon:
         return [v / (v + self.middle) for v in self.weigh(texts)]
 
 
-def _stem_counts(sample: DataFrame, toxic: int, only: set[str] | None = None) -> DataFrame:
+def _stem_counts(sample: DataFrame, toxic: int) -> DataFrame:
     """``stem, n``: documents of one class that hold each stem."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in slices(batches):
             for text in batch.column("text").to_pylist():
-                stems = _stems(text)
-                seen.update(stems if only is None else stems & only)
+                seen.update(_stems(text))
             if len(seen) > 500_000:
                 yield _counted(seen)
                 seen.clear()
@@ -125,13 +123,11 @@ def _counted(seen: Counter[str]) -> pa.RecordBatch:
 
 def _without_variants(toxic: dict[str, int], weight: dict[str, float]) -> list[str]:
     """Stems less those that a longer one with nearly as many texts, or a shorter one, makes needless."""
-    full = {s for s in weight if not any(x in weight and toxic[x] >= 0.95 * toxic[s] for x in toxic
-                                         if len(x) == len(s) + 1 and x.startswith(s))}
+    full = weight.keys() - {x[:-1] for x in weight if x[:-1] in weight and toxic[x] >= 0.95 * toxic[x[:-1]]}
     return sorted(s for s in full if not any(s[:n] in full for n in range(STEM.start, len(s))))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, candidates: int = 20_000,
-                  depth: int = 3) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, depth: int = 3) -> Lexicon:
     """Learn stems and weights from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
     The fit reads at most ``per_class`` labelled documents of each class, chosen
@@ -149,12 +145,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, c
     if not size.get(1):
         return Lexicon({})
     least = max(2, size[1] // 200)
-    toxic = {r["stem"]: r["n"] for r in _stem_counts(sample, 1).where(F.col("n") >= least)
-             .orderBy(F.desc("n"), "stem").limit(candidates).collect()}
-    clean = {r["stem"]: r["n"] for r in _stem_counts(sample, 0, set(toxic)).collect()}
-    weight = {s: math.log((n + 0.5) / (size[1] + 1)) - math.log((clean.get(s, 0) + 0.5) / (size.get(0, 0) + 1))
-              for s, n in toxic.items()}
-    strong = {s: w for s, w in weight.items() if w >= 2 and clean.get(s, 0) * 50 <= size.get(0, 0)}
+    clean = F.coalesce("clean", F.lit(0))
+    weight = F.log((F.col("n") + 0.5) / (size[1] + 1)) - F.log((clean + 0.5) / (size.get(0, 0) + 1))
+    found = (_stem_counts(sample, 1).where(F.col("n") >= least)
+             .join(_stem_counts(sample, 0).withColumnRenamed("n", "clean"), "stem", "left")
+             .withColumn("weight", weight).where((F.col("weight") >= 2) & (clean * 50 <= size.get(0, 0)))).collect()
+    toxic, strong = {r["stem"]: r["n"] for r in found}, {r["stem"]: r["weight"] for r in found}
     stems = _by_texts_explained(sample, _without_variants(toxic, strong), depth)
     lexicon = Lexicon({s: strong[s] for s in stems})
     lexicon.middle = _middle(sample, lexicon)
@@ -206,7 +202,7 @@ def _middle(sample: DataFrame, lexicon: Lexicon) -> float:
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id, score, predicted`` for every row; the score reads ``text`` alone, null and empty texts score 0."""
-    sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # bounded by the candidates of the fit
+    sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # bounded by the sample of the fit
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4096):

@@ -51,12 +51,13 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 30, least: float = 1e-4) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, least: float = 1e-4) -> DataFrame:
     """``host, trust, distrust`` from ``seeds`` of the same columns, spread over ``links``.
 
     Trust follows links, and a host divides it among those it links to.  Distrust
     runs against them: a host gets the mean distrust of those it links to.  Both
-    count by number of links.  Ends when no host changes by ``least``.
+    count by number of links.  Ends when no host changes by ``least``; with a
+    damping below one, changes shrink by that factor each time.
     """
     out = links.groupBy("source").agg(F.sum("n").alias("all"))
     edges = stored(links.join(out, "source").select(F.lit("trust").alias("kind"), F.col("source").alias("host"),
@@ -68,7 +69,7 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: in
         (1 - damping) * F.col(k)).alias("value")) for k in ("trust", "distrust")))
     start = stored(start, "host-seeds")
     ranks = start
-    for _ in range(rounds):
+    while True:
         moved = edges.join(ranks, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (damping * F.col("part") * F.col("value")).alias("value"))
         new = stored(start.unionByName(moved).groupBy("kind", "host").agg(F.sum("value").alias("value")), "host-ranks")
