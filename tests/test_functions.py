@@ -15,11 +15,11 @@ def _map(spark, fn, values, dtype="string"):
 
 
 def test_fold_zone(spark):
-    raw = ["\ufeffZone de Santé Bebebi Haut", "KIVALU CENTRE", "[Màbudï Hàut]", '"Konera Nord"', "NA", " na ",
+    raw = ["\ufeffZone de Santé Bebebi Haut", "KIVALU CENTRE", "[Màbudï Hàut]", '"Konera Nord"', "NA", " na ", "Na",
            "Lubunga (Kasaï-Central)", "BILI (BAS-UELE)", "Nia-Nia", "Nia Nia", "", None, "ZONE DE SANTE goma",
            "Straße", "Œuvre"]
     got = _map(spark, fold_zone, raw)
-    assert got == ["Bebebi Haut", "Kivalu Centre", "Mabudi Haut", "Konera Nord", None, None,
+    assert got == ["Bebebi Haut", "Kivalu Centre", "Mabudi Haut", "Konera Nord", None, "Na", "Na",
                    "Lubunga (Kasai-Central)", "Bili (Bas-Uele)", "Nia-Nia", "Nia Nia", None, None, "Goma",
                    "Strae", "Uvre"]
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonewatch.operators import models as M
+from zonewatch.plans import models
+from zonewatch.plans.context import Landing
 
 
 def test_population_scaler(spark):
@@ -74,3 +76,12 @@ def test_one_class_boundary_flags_outliers(spark):
     assert {r["prediction"] for r in scored.filter(F.col("zone").startswith("far")).collect()} == {-1}
     bad = scored.filter((F.col("anomaly_score") < 0) != (F.col("prediction") == -1)).count()
     assert bad == 0
+
+
+def test_classifiers_are_saved_with_their_scaler(spark, small_dir, tmp_path):
+    for name, query in (("rf", models.random_forest_risk), ("keras", models.neural_risk_classifier)):
+        rows = query(spark, small_dir, str(tmp_path)).collect()
+        saved = models.load_model(str(tmp_path), name)
+        test = models.labelled(Landing(spark, small_dir)).filter("split = 'test'")
+        again = {(r["health_zone"], r["date"]): r["probability"] for r in models.score(saved, test).collect()}
+        assert {(r["health_zone"], r["date"]): r["probability"] for r in rows} == again and again

@@ -3,10 +3,12 @@
 import datetime as dt
 
 from zonewatch.operators import panel as P
-from zonewatch.plans import ingest
+from zonewatch.plans import features, ingest
+from zonewatch.plans.context import Landing
 from zonewatch.sources import attributes as A
 from zonewatch.sources import fragments as FR
 from zonewatch.sources.landing import SCHEMAS
+from zonewatch.sources.sinks import read_published
 
 T0 = dt.datetime(2026, 5, 1, 8, 0, 0)
 
@@ -85,19 +87,47 @@ def test_response_panel_takes_the_later_answer(spark):
     assert got == {("lumo", 3): ("oui", None), ("orvi", 4): (None, "7")}
 
 
-def test_daily_build_publishes_together(spark, small_dir, tmp_path):
-    from zonewatch.plans.features import daily_feature_build, run_daily_feature_build
-    from zonewatch.sources.sinks import read_published
-
+def test_daily_build_does_all_its_steps(spark, small_dir, tmp_path):
     out = str(tmp_path / "published")
-    audit = run_daily_feature_build(spark, small_dir, out, csv=False).collect()
-    assert [r["step"] for r in audit][0] == "raw"
-    final = read_published(spark, out, "training_table_final")
-    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, daily_feature_build(spark, small_dir).collect()))
+    final = features.daily_feature_build(spark, small_dir, out)
+    raw = read_published(spark, out, "training_table")
+    steps = [tuple(r)[1:] for r in read_published(spark, out, "stage_audit").orderBy("step_no").collect()]
+    rows = sorted(map(tuple, final.collect()))
+    assert rows == sorted(map(tuple, features.final_training(raw).collect()))
+    assert steps[0] == ("raw", raw.count(), len(raw.columns)) and steps[-1] == ("drop_incomplete", len(rows), len(final.columns))
+    assert [s for s, *_ in steps] == ["raw", "trim", "drop_sparse", "forward_fill", "drop_missing_target", "fill_mobility", "drop_incomplete"]
+    filled = features.P.forward_fill(raw, [c for c in raw.columns if c.startswith("cumulative_")])
+    assert steps[3][1] == steps[0][1] and steps[4][1] == filled.filter("new_suspected_cases is not null").count()
+    folder = next((tmp_path / "published").glob("v=*"))
+    for name, table in (("training_table", raw), ("training_table_final", final)):
+        copy = spark.read.option("header", True).csv(f"{folder}/{name}_csv")
+        assert copy.columns == table.columns and copy.count() == table.count()
+    panel = read_published(spark, out, "sitrep_panel")
+    assert panel.count() == ingest.sitrep_panel(spark, small_dir, str(tmp_path / "panel")).count()
+    for name in ("national_rows", "undated_rows"):
+        assert read_published(spark, out, name).count() == read_published(spark, str(tmp_path / "panel"), name).count() > 0
+
+
+def test_audit_of_an_empty_table(spark, small_dir):
+    audit = features.StageAudit()
+    left = audit.note("nothing", spark.range(5).filter("id > 9"))
+    assert left.collect() == [] and [tuple(r) for r in audit.table(spark).collect()] == [(0, "nothing", 0, 1)]
+
+
+def test_accepted_files_decide_on_translation(spark, tmp_path):
+    """Made-up lines: the only French word of one indicator stands in a file that is skipped for its header."""
+    name = "landing/2026-06-01/north/public_health_response__{}.csv"
+    rows = [(1, name.format("surveillance"), 1, "Nom", "Date", "Value", T0), (1, name.format("surveillance"), 2, "Lumo", "2026-06-03", "oui", T0),
+            (1, name.format("surveillance").replace("north", "south"), 1, "Lumo", "2026-06-03", "en cours", T0),
+            (1, name.format("laboratory"), 1, "na", "2026-06-03", "non", T0)]
+    spark.createDataFrame(rows, SCHEMAS["response_lines"]).write.parquet(f"{tmp_path}/response_lines.parquet")
+    spark.createDataFrame([], SCHEMAS["sitrep_lines"]).write.parquet(f"{tmp_path}/sitrep_lines.parquet")
+    got = {(r["health_zone"], r["status"]) for r in ingest.standard_clean(spark, str(tmp_path)).collect()}
+    assert got == {("Lumo", "oui"), ("Lumo", "en cours"), ("Na", "No")}
 
 
 def test_panel_reads_the_lines_twice_and_joins_by_file_only(spark, small_dir):
-    plan = ingest.sitrep_panel(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    plan = Landing(spark, small_dir).panel._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= 2
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert len(joins) == 1 and "path#" in joins[0] and "zone" not in joins[0]

@@ -80,14 +80,14 @@ def fold_zone(c: Column, drop_phrase: bool = True) -> Column:
     """Canonical health-zone name.
 
     Drop a leading BOM, drop the ``zone de santé`` phrase, strip accents, trim
-    brackets, quotes and blanks, then title-case letter runs.  ``NA`` (any
-    case) and empty results are NULL; NULL stays NULL.
+    brackets, quotes and blanks, then title-case letter runs.  ``NA`` in
+    upper case and empty results are NULL; NULL stays NULL.
     """
     s = drop_bom(c)
     if drop_phrase:
         s = F.regexp_replace(s, ZONE_PHRASE, "")
     s = trim_junk(strip_accents(s))
-    return F.when((s == "") | (F.upper(s) == "NA"), F.lit(None)).otherwise(title_case_runs(s))
+    return F.when(s.isin("", "NA"), F.lit(None)).otherwise(title_case_runs(s))
 
 
 def fold_word(c: Column) -> Column:

@@ -27,10 +27,18 @@ def status_label(value: Column) -> Column:
     return title_case_runs(F.coalesce(F.try_element_at(words, folded), folded))
 
 
-def translate_columns(rows: DataFrame, names: list[str], group: str = "indicator", value: str = "value") -> DataFrame:
-    """``rows`` with the values of whole columns translated: those of ``names`` that hold any status word."""
-    french = (rows.filter(F.col(group).isin(names) & fold_word(F.col(value)).isin(list(STATUS_WORDS)))
-              .select(group).distinct().withColumn("_french", F.lit(True)))
+def french_columns(rows: DataFrame, names: list[str], group: str = "indicator", value: str = "value") -> DataFrame:
+    """Those of the columns ``names`` that hold any French status word."""
+    return (rows.filter(F.col(group).isin(names) & fold_word(F.col(value)).isin(list(STATUS_WORDS)))
+            .select(group).distinct())
+
+
+def translate_columns(rows: DataFrame, names: list[str], french: DataFrame | None = None,
+                      group: str = "indicator", value: str = "value") -> DataFrame:
+    """``rows`` with the values of whole columns translated: those in ``french``, or else
+    those of ``names`` that hold any status word."""
+    french = french_columns(rows, names, group, value) if french is None else french
+    french = french.select(group, F.lit(True).alias("_french"))
     return (rows.join(F.broadcast(french), group, "left")  # a row per name at most
             .withColumn(value, F.when(F.col("_french"), status_label(F.col(value))).otherwise(F.col(value)))
             .drop("_french"))

@@ -4,8 +4,9 @@ the training tables and the epidemic summaries."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning as C
@@ -13,7 +14,9 @@ from ..operators import epi as E
 from ..operators import panel as P
 from ..operators import proximity as X
 from ..operators import series as S
+from ..session import work_dir
 from ..sources import attributes as A
+from ..sources.sinks import publish_and_read, publish_together, read_published
 from .context import Landing
 from .ingest import SITREP_PANEL_CTE
 
@@ -172,42 +175,64 @@ def join_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_audit(training_frame(Landing(spark, data_dir), markers=True))
 
 
-def final_training(raw: DataFrame, threshold: float = 0.70, audit: list | None = None) -> DataFrame:
+def final_training(raw: DataFrame, threshold: float = 0.70, audit: StageAudit | None = None) -> DataFrame:
     """Reduce the raw training table to a null-free feature table.
 
     In order: trim collinear and ``national_*`` columns; drop columns with a
     null share above ``threshold`` (keys and target kept); forward-fill
     ``cumulative_*`` per zone; drop rows without the target; drop secondary
-    columns; zero-fill mobility; drop rows with any null.  ``audit``, when
-    given, receives ``(step, DataFrame)`` pairs for row and column counts.
+    columns; zero-fill mobility; drop rows with any null.  ``audit`` counts
+    what is left after each step.
     """
-    step = C.trim_features(raw)
-    if audit is not None:
-        audit.append(("trim", step))
-    sparse = C.sparse_columns(step, threshold, ["zone", "date", TARGET])
-    step = step.drop(*sparse)
-    if audit is not None:
-        audit.append(("drop_sparse", step))
-    step = P.forward_fill(step, [c for c in step.columns if c.startswith("cumulative_")])
-    if audit is not None:
-        audit.append(("forward_fill", step))
-    step = step.filter(F.col(TARGET).isNotNull())
-    if audit is not None:
-        audit.append(("drop_missing_target", step))
+    note = audit.note if audit else lambda _, df: df
+    step = note("trim", C.trim_features(note("raw", raw)))
+    step = note("drop_sparse", step.drop(*C.sparse_columns(step, threshold, ["zone", "date", TARGET])))
+    step = note("forward_fill", P.forward_fill(step, [c for c in step.columns if c.startswith("cumulative_")]))
+    step = note("drop_missing_target", step.filter(F.col(TARGET).isNotNull()))
     step = step.drop(*[c for c in C.SECONDARY_COLUMNS if c in step.columns])
-    step = step.fillna(0.0, subset=[c for c in step.columns if c.startswith("mob_")])
-    if audit is not None:
-        audit.append(("fill_mobility", step))
-    step = step.dropna(how="any")
-    if audit is not None:
-        audit.append(("drop_incomplete", step))
-    return step
+    step = note("fill_mobility", step.fillna(0.0, subset=[c for c in step.columns if c.startswith("mob_")]))
+    return note("drop_incomplete", step.dropna(how="any"))
 
 
-def daily_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final, null-free training table of the daily job."""
-    raw = training_table(spark, data_dir).persist()
-    return final_training(raw)
+class StageAudit:
+    """Rows and columns after each step of a job, counted while the job runs."""
+
+    def __init__(self) -> None:
+        self.steps: list[tuple[str, int, Observation]] = []
+
+    def note(self, name: str, df: DataFrame) -> DataFrame:
+        seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+        self.steps.append((name, len(df.columns), seen))
+        return df.observe(seen, F.count(F.lit(1)).alias("n_rows"))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``step_no, step, n_rows, n_columns``; the job's result must have been written before."""
+        rows = [(i, name, seen.get["n_rows"], n) for i, (name, n, seen) in enumerate(self.steps)]
+        return spark.createDataFrame(rows, "step_no int, step string, n_rows bigint, n_columns int")
+
+
+def daily_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final, null-free training table of the daily job.
+
+    Fails if a mobility file differs from its twin or a travel matrix has a
+    wrong diagonal.  Publishes together in ``out_dir``: the panel, national and
+    undated lines, the raw and the final training table (both also as CSV), and
+    ``stage_audit`` with the rows and columns left after each step.
+    """
+    out_dir = out_dir or work_dir(spark, "daily-features")
+    land, audit = Landing(spark, data_dir), StageAudit()
+    land.panel = publish_and_read(land.panel, work_dir(spark, "panel"), "sitrep_panel")  # read by three joins
+    raw = training_frame(land).persist()
+    publish_together({
+        "sitrep_panel": land.panel,
+        "undated_rows": P.undated_rows(land.sitrep),
+        "national_rows": P.national_rows(land.sitrep),
+        "training_table": raw,
+        "training_table_final": final_training(raw, audit=audit),
+        "stage_audit": lambda: audit.table(spark),
+    }, out_dir, csv=("training_table", "training_table_final"))
+    raw.unpersist()
+    return read_published(spark, out_dir, "training_table_final")
 
 
 def per_capita(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -306,33 +331,3 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT zone) AS BIGINT)
                   THEN zone END) AS BIGINT) AS zones_with_data
 FROM sitrep_panel"""
 
-
-def stage_audit(steps: list) -> DataFrame:
-    """Rows and columns after each cleaning step (one count per step)."""
-    spark = steps[0][1].sparkSession
-    rows = [(i, name, df.count(), len(df.columns)) for i, (name, df) in enumerate(steps)]
-    return spark.createDataFrame(rows, "step_no int, step string, n_rows bigint, n_columns int")
-
-
-def run_daily_feature_build(spark: SparkSession, data_dir: str, out_dir: str, csv: bool = True) -> DataFrame:
-    """The daily job with its sinks.
-
-    Reads every fragment family with declared schemas, fails on a twin or
-    diagonal check, writes the panel, the quarantine, the national table,
-    the raw and the final training tables as one published version (CSV
-    copies with headers when ``csv``), and returns the stage audit.
-    """
-    from ..sources.sinks import publish_together
-
-    land = Landing(spark, data_dir)
-    raw = training_frame(land).persist()
-    steps: list = [("raw", raw)]
-    final = final_training(raw, audit=steps).persist()
-    publish_together({
-        "sitrep_panel": land.panel,
-        "undated_rows": P.undated_rows(land.sitrep),
-        "national_rows": P.national_rows(land.sitrep),
-        "training_table": raw,
-        "training_table_final": final,
-    }, out_dir, csv=csv)
-    return stage_audit(steps)

@@ -177,16 +177,22 @@ def _split(land: Landing):
     return df, train, test, M.class_weights(train, LABEL)
 
 
-def random_forest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted random forest on the early period, scoring the later one."""
-    _, train, test, weights = _split(Landing(spark, data_dir))
-    return score(fit_forest(train, weights), test).select("health_zone", "date", "probability", "prediction")
+def _saved_and_scored(spark: SparkSession, data_dir: str, model_type: str, model_dir: str | None) -> DataFrame:
+    """Test rows scored by a classifier that was fitted, saved with its scaler and loaded again."""
+    land, folder = Landing(spark, data_dir), model_dir or work_dir(spark, "risk-models")
+    save_models(land, folder, (model_type,))
+    test = labelled(land).filter(F.col("split") == "test")
+    return score(load_model(folder, model_type), test).select("health_zone", "date", "probability", "prediction")
 
 
-def neural_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-balanced perceptron (16 and 8 hidden units) on the same split."""
-    _, train, test, weights = _split(Landing(spark, data_dir))
-    return score(fit_network(train, weights), test).select("health_zone", "date", "probability", "prediction")
+def random_forest_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Weighted random forest on the early period, scoring the later one; scaler and forest are saved in ``model_dir``."""
+    return _saved_and_scored(spark, data_dir, "rf", model_dir)
+
+
+def neural_risk_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Class-balanced perceptron (16 and 8 hidden units) on the same split, saved with its scaler in ``model_dir``."""
+    return _saved_and_scored(spark, data_dir, "keras", model_dir)
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:

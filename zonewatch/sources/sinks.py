@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,14 +41,20 @@ def replace_file(spark: SparkSession, new, current) -> None:
     context.rename(new, current, options)
 
 
-def publish_together(tables: dict[str, DataFrame], out_dir: str, csv: bool = False) -> str:
-    """Write ``tables`` under a new version of ``out_dir`` and switch to it."""
+def publish_together(tables: dict[str, DataFrame | Callable[[], DataFrame]], out_dir: str,
+                     csv: tuple[str, ...] = ()) -> str:
+    """Write ``tables`` under a new version of ``out_dir`` and switch to it.
+
+    The tables named in ``csv`` are also written as CSV with a header.  A table
+    given as a function is made after those before it are written.
+    """
     spark = next(iter(tables.values())).sparkSession
     version = uuid.uuid4().hex[:12]
     base = f"{out_dir.rstrip('/')}/v={version}"
     for name, df in tables.items():
+        df = df() if callable(df) else df
         df.write.mode("overwrite").parquet(f"{base}/{name}")
-        if csv:
+        if name in csv:
             df.write.mode("overwrite").option("header", True).csv(f"{base}/{name}_csv")
     fs, jvm = _fs(spark, out_dir)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{POINTER}.{version}.tmp")
