@@ -1,20 +1,17 @@
 """Gazetteer matching against a brute-force substring search."""
 
-import pytest
-
 from zonewatch.operators.gazetteer import gazetteer_match
 
 # Made-up bulletin texts and zone names for the test.
 TEXTS = [(1, "Cases in GOMA and kivalu centre; Arusha too."), (2, "Nia-Nia\nand Nia Nia"), (3, "nothing here"),
-         (4, "Kivalu\nCentre split by a line break"), (5, "bobo"), (6, None), (7, "")]
+         (4, "Kivalu\nCentre split by a line break"), (5, "bobo"), (6, None), (7, ""), (8, "kivalu centrale, kivalucentre, é" * 900 + "KIVALU CENTRE")]
 GAZETTEERS = [["Aru", "Goma", "Kivalu Centre", "Nia-Nia", "Bo"], ["Bobo", "here", "GOMA", "Goma", "split"], []]
 
 
-@pytest.mark.parametrize("block", [2, 100])
-def test_each_gazetteer_finds_its_own_names(spark, block):
+def test_each_gazetteer_finds_its_own_names(spark):
     texts = spark.createDataFrame(TEXTS, "bulletin_id long, text string")
     tables = [spark.createDataFrame([(z,) for z in [*zones, None]], "zone string") for zones in GAZETTEERS]
-    for _ in range(2):  # one after the other in the same workers
-        for zones, table in zip(GAZETTEERS, tables):
-            got = {r["bulletin_id"]: r["affected_zones"] for r in gazetteer_match(texts, table, block_names=block).collect()}
-            assert got == {i: sorted({z for z in zones if z.lower() in (t or "").lower()}) for i, t in TEXTS}
+    for zones, table in zip(GAZETTEERS, tables):
+        got = {r["bulletin_id"]: r["affected_zones"] for r in gazetteer_match(texts, table).collect()}
+        assert got == {i: sorted({z for z in zones if z.lower() in (t or "").lower()}) for i, t in TEXTS}
+

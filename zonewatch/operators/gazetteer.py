@@ -1,68 +1,34 @@
 """Gazetteer matching: which known zone names occur inside each text.
 
-Matching is by case-insensitive substring.  The distinct names are taken in
-blocks of bounded size; each block is sent to the executors once, where an
-Aho-Corasick automaton finds all of its names in a text in one pass.  A larger
-gazetteer means more blocks, not another plan.
+Matching is by case-insensitive substring.  A name can only occur where its
+first letters do, so the short pieces at all places of a text are joined with
+the names' beginnings, and only the names found that way are looked up whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-
-#: Names in one automaton.
-BLOCK_NAMES = 100_000
-
-
-def _automaton(names: list[str]):
-    import ahocorasick
-
-    by_lower: dict[str, list[str]] = {}
-    for name in names:
-        by_lower.setdefault(name.lower(), []).append(name)
-    automaton = ahocorasick.Automaton()
-    for lowered, spellings in by_lower.items():
-        automaton.add_word(lowered, spellings)
-    automaton.make_automaton()
-    return automaton
-
-
-def _blocks(names: DataFrame, size: int) -> Iterator[list[str]]:
-    block: list[str] = []
-    for row in names.toLocalIterator():
-        block.append(row[0])
-        if len(block) == size:
-            yield block
-            block = []
-    if block:
-        yield block
-
-
-def _finder(sent):
-    """A column function that lists the names of one block found in a text."""
-
-    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = _automaton(sent.value)
-        for series in texts:
-            yield pd.Series([sorted({name for _, names in automaton.iter(t.lower()) for name in names}) if t else []
-                             for t in series], dtype=object)
-
-    return F.pandas_udf(find, "array<string>")
+#: Letters at the start of a name that are compared first.
+BEGINNING = 6
 
 
 def gazetteer_match(texts: DataFrame, zones: DataFrame, id_col: str = "bulletin_id",
-                    text_col: str = "text", out: str = "affected_zones",
-                    block_names: int = BLOCK_NAMES) -> DataFrame:
-    """Sorted distinct zones (column ``zone`` of ``zones``) named in each text."""
-    spark = texts.sparkSession
-    ship_package(spark)
-    names = zones.select("zone").filter(F.length("zone") > 0).distinct()
-    found = [_finder(spark.sparkContext.broadcast(block))(F.col(text_col)) for block in _blocks(names, block_names)]
-    every = F.flatten(F.array(*found)) if found else F.array().cast("array<string>")
-    return texts.select(id_col, F.array_sort(every).alias(out))
+                    text_col: str = "text", out: str = "affected_zones") -> DataFrame:
+    """Sorted distinct zones (column ``zone`` of ``zones``) named in each text.
+
+    ``id_col`` must be unique.  Null texts name no zone.
+    """
+    names = (zones.select("zone").where(F.length("zone") > 0).distinct()
+             .withColumn("name", F.lower("zone")).withColumn("start", F.substring("name", 1, BEGINNING)))
+    sizes = sorted(r[0] for r in names.select(F.length("start")).distinct().collect())  # BEGINNING at most
+    if not sizes:
+        return texts.select(id_col, F.array().cast("array<string>").alias(out))
+    pieces = [F.regexp_extract_all(F.lower(text_col), F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in sizes]
+    places = texts.where(F.col(text_col).isNotNull()).select(id_col, F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("start"))
+    likely = places.join(names, "start").groupBy(id_col).agg(F.collect_list(F.struct("name", "zone")).alias("_likely"))
+    named = F.filter("_likely", lambda n: F.lower(text_col).contains(n["name"]))
+    found = F.array_sort(F.transform(named, lambda n: n["zone"]))
+    return (texts.select(id_col, text_col).join(likely, id_col, "left")
+            .select(id_col, F.coalesce(found, F.array().cast("array<string>")).alias(out)))

@@ -266,13 +266,17 @@ def anomaly_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_features(final, S.growth_ratio(land.panel))
 
 
-def supervised_frame(land: Landing) -> DataFrame:
-    """Labelled zone-day table of the outbreak classifier."""
-    series = land.panel.select(
-        F.col("zone"), "date", F.coalesce(S.CONFIRMED, F.lit(0.0)).alias(S.CONFIRMED))
+def supervised_frame(land: Landing, panel: DataFrame | None = None, name: str = "zone") -> DataFrame:
+    """Labelled zone-day table of the outbreak classifier.
+
+    ``panel`` replaces the current panel; ``name`` is where its series keep the
+    zone's name.
+    """
+    series = (land.panel if panel is None else panel).select(
+        "zone", F.col(name).alias("_name"), "date", F.coalesce(S.CONFIRMED, F.lit(0.0)).alias(S.CONFIRMED))
     series = S.days_since_first_case(series, S.CONFIRMED)
-    series = series.join(land.population.select("zone", "pop_density"), "zone", "left")
-    series = series.join(land.epicenter_minutes, "zone", "left")
+    series = series.join(land.population.select(F.col("zone").alias("_name"), "pop_density"), "_name", "left")
+    series = series.join(land.epicenter_minutes.withColumnRenamed("zone", "_name"), "_name", "left")
     labelled = S.forward_label(series, S.CONFIRMED)
     return labelled.select(
         F.col("zone").alias("health_zone"), "date",

@@ -45,13 +45,15 @@ def score_anomalies(features: DataFrame, gamma: float = 0.005, nu: float = 0.05)
     """Scale with train statistics, fit the one-class boundary on train rows
     and score every row (``anomaly_score``, ``prediction``)."""
     features = features.persist()
-    train = features.filter(F.col("split") == "train")
+    model = fit_boundary(features.filter(F.col("split") == "train"), gamma, nu)
+    return model.transform(features).drop(*(f"{c}_scaled" for c in ANOMALY_FEATURES))
+
+
+def fit_boundary(train: DataFrame, gamma: float = 0.005, nu: float = 0.05) -> PipelineModel:
+    """Scaler and one-class boundary of the anomaly features."""
     scaler = M.PopulationScaler(inputCols=ANOMALY_FEATURES).fit(train)
-    scaled_cols = [f"{c}_scaled" for c in ANOMALY_FEATURES]
-    scaled = scaler.transform(features)
-    boundary = M.OneClassBoundary(inputCols=scaled_cols, keyCols=["zone", "date"], gamma=gamma, nu=nu)
-    model = boundary.fit(scaled.filter(F.col("split") == "train"))
-    return model.transform(scaled).drop(*scaled_cols)
+    boundary = M.OneClassBoundary(inputCols=[f"{c}_scaled" for c in ANOMALY_FEATURES], keyCols=["zone", "date"], gamma=gamma, nu=nu)
+    return PipelineModel(stages=[scaler, boundary.fit(scaler.transform(train))])
 
 
 def anomaly_detection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
