@@ -175,18 +175,19 @@ def join_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_audit(training_frame(Landing(spark, data_dir), markers=True))
 
 
-def final_training(raw: DataFrame, threshold: float = 0.70, audit: StageAudit | None = None) -> DataFrame:
+def final_training(raw: DataFrame, threshold: float = 0.70, audit: StageAudit | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Reduce the raw training table to a null-free feature table.
 
     In order: trim collinear and ``national_*`` columns; drop columns with a
-    null share above ``threshold`` (keys and target kept); forward-fill
+    null share above ``threshold`` (keys, target and ``keep`` stay); forward-fill
     ``cumulative_*`` per zone; drop rows without the target; drop secondary
     columns; zero-fill mobility; drop rows with any null.  ``audit`` counts
     what is left after each step.
     """
     note = audit.note if audit else lambda _, df: df
     step = note("trim", C.trim_features(note("raw", raw)))
-    step = note("drop_sparse", step.drop(*C.sparse_columns(step, threshold, ["zone", "date", TARGET])))
+    step = note("drop_sparse", step.drop(*C.sparse_columns(step, threshold, ["zone", "date", TARGET, *keep])))
     step = note("forward_fill", P.forward_fill(step, [c for c in step.columns if c.startswith("cumulative_")]))
     step = note("drop_missing_target", step.filter(F.col(TARGET).isNotNull()))
     step = step.drop(*[c for c in C.SECONDARY_COLUMNS if c in step.columns])

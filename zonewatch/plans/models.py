@@ -16,7 +16,7 @@ from ..operators import series as S
 from ..session import work_dir
 from ..sources.sinks import publish_together, read_published
 from .context import Landing
-from .features import anomaly_features, final_training, supervised_frame, training_frame
+from .features import RATE_COLUMNS, anomaly_features, final_training, supervised_frame, training_frame
 
 ANOMALY_SPLIT = dt.date(2026, 5, 26)
 RISK_SPLIT = dt.date(2026, 7, 1)
@@ -37,7 +37,9 @@ def split_col(split_date: dt.date) -> F.Column:
 # --------------------------------------------------------------------------- anomaly job
 
 def anomaly_input(land: Landing) -> DataFrame:
-    final = final_training(training_frame(land).persist())
+    # While few reports have arrived, a column that the boundary needs may be nearly empty.
+    needed = (*RATE_COLUMNS, "pop_count", *(c for c in ANOMALY_FEATURES if not c.endswith("_rate") and c != "rt_proxy"))
+    final = final_training(training_frame(land).persist(), keep=needed)
     return anomaly_features(final, S.growth_ratio(land.panel)).withColumn("split", split_col(ANOMALY_SPLIT))
 
 
