@@ -1,9 +1,9 @@
 """Data-quality profiles and distribution summaries of a table.
 
-All profiles are single aggregations (or one aggregation and an ``explode``)
+Most profiles are single aggregations (or one aggregation and an ``explode``)
 over the table, so they run as one scan with map-side partial aggregates.
-Pairwise statistics use Spark's ``regr_*`` co-moment aggregates, which skip
-rows where either side is NULL — exactly the pairwise-complete rule.
+Pairwise statistics merge matrices of co-moments, and quartiles are selected by
+counting, in a few passes over the columns.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _stack(df: DataFrame, structs: list) -> DataFrame:
-    return df.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+from .moments import pair_moments
+from .selection import order_statistics
 
 
 def missingness(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -36,35 +35,21 @@ def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns on pairwise-complete rows.
 
     n is the count of rows where both are present; r is NULL when n < 2 or a
-    side is constant over those rows.  Each row is exploded into its
-    unordered column pairs and grouped by pair, so the generated code stays
-    small however wide the table is (pair positions index literal arrays),
-    and partial aggregation keeps only one
-    buffer per pair on each executor.
+    side is constant over those rows.  NaN counts as missing.
     """
-    idx = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    ia = F.array(*[F.lit(i) for i, _ in idx])
-    ib = F.array(*[F.lit(j) for _, j in idx])
-    names = F.array(*[F.lit(c) for c in columns])
-    values = df.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("_v"))
-    pos = values.select("_v", F.explode(F.sequence(F.lit(1), F.lit(len(idx)))).alias("_k"))
-    pos = pos.select("_v", F.element_at(ia, F.col("_k")).alias("_i"), F.element_at(ib, F.col("_k")).alias("_j"))
-    exploded = pos.select(
-        F.element_at(names, F.col("_i") + 1).alias("a"), F.element_at(names, F.col("_j") + 1).alias("b"),
-        F.element_at("_v", F.col("_i") + 1).alias("y"), F.element_at("_v", F.col("_j") + 1).alias("x"))
-    pairs = df.sparkSession.createDataFrame([(columns[i], columns[j]) for i, j in idx], "a string, b string")
-    sums = exploded.groupBy("a", "b").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    g = pairs.join(sums, ["a", "b"], "left")  # an empty table has its pairs too
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    r = F.when((F.col("a") == F.col("b")) & (n >= 2) & (F.col("sxx") > 0), F.lit(1.0)).when(
-        (F.col("a") != F.col("b")) & (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-        F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
-    both = g.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), n.alias("n"), r.alias("r"))
-    mirror = both.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
-    return both.unionByName(mirror)
+    found = pair_moments(df, columns)
+    # Both orders of a pair, side by side: as many rows as pairs of columns.
+    back = found.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("squares").alias("other_squares"),
+                        (F.col("least") < F.col("greatest")).alias("other_varies"))
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "k int, name string")
+    pairs = (names.select(F.col("k").alias("i"), F.col("name").alias("col_a"))
+             .crossJoin(names.select(F.col("k").alias("j"), F.col("name").alias("col_b"))))
+    varies = (F.col("n") >= 2) & (F.col("least") < F.col("greatest")) & F.col("other_varies")
+    r = F.try_divide(F.col("products"), F.sqrt("squares") * F.sqrt("other_squares"))
+    r = F.when(varies, F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))))
+    # An empty table has its pairs too.
+    return (pairs.join(found, ["i", "j"], "left").join(back, ["i", "j"], "left")
+            .select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), r.alias("r")))
 
 
 def collinear(corr: DataFrame, columns: list[str], threshold: float = 0.9) -> DataFrame:
@@ -82,35 +67,28 @@ def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, linear-interpolated quartiles and max of
     each column over its non-null values.
 
-    Quartiles are exact order statistics found without gathering a column in
-    one place: values are range-partitioned and numbered
-    (:func:`zonewatch.operators.ranking.running_totals`), and only the two
-    order statistics around each quartile position are kept.
+    Quartiles are exact: the two order statistics around each position are found
+    by counting (:mod:`zonewatch.operators.selection`), without a sort.
     """
-    from .ranking import running_totals
-
-    vals = long_values(df, columns)
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns]).persist()
+    vals = long_values(values, columns)
     basic = vals.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    qs = [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]
-    targets = basic.select("column_name", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), ((F.col("count") - 1) * p).alias("p")) for p, name in qs])).alias("_t"))
-    targets = targets.select("column_name", "_t.q", "_t.p",
-                             (F.floor("_t.p") + 1).alias("lo"), (F.ceil("_t.p") + 1).alias("hi"))
-    numbered = running_totals(vals.withColumn("_one", F.lit(1)), ["column_name"], ["v"], ["_one"])
-    picked = (numbered.join(F.broadcast(targets), "column_name")
-              .filter((F.col("_one_cum") == F.col("lo")) | (F.col("_one_cum") == F.col("hi")))
-              .groupBy("column_name", "q", "p")
-              .agg(F.max(F.when(F.col("_one_cum") == F.col("lo"), F.col("v"))).alias("vlo"),
-                   F.max(F.when(F.col("_one_cum") == F.col("hi"), F.col("v"))).alias("vhi")))
-    value = F.col("vlo") + (F.col("p") - F.floor("p")) * (F.col("vhi") - F.col("vlo"))
-    wide = picked.groupBy("column_name").agg(*[F.max(F.when(F.col("q") == name, value)).alias(name)
-                                                for _, name in qs])
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (names.join(basic, "column_name", "left").join(wide, "column_name", "left")
-            .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
-                    F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max"))
+    found = {r["column_name"]: r for r in basic.collect()}  # a row per column
+    quarters = {c: [(r["count"] - 1) * q for q in (1, 2, 3)] for c, r in found.items()}
+    at = order_statistics(vals.withColumnRenamed("column_name", "g"), {c: (r["min"], r["max"]) for c, r in found.items()},
+                          {c: {k for q in qs for k in (q // 4, -(-q // 4))} for c, qs in quarters.items()})
+    values.unpersist()
+
+    def quartile(c: str, q: int) -> float:
+        low, high = at[c, q // 4], at[c, -(-q // 4)]
+        return low + (q % 4) / 4 * (high - low)
+
+    rows = [(c, r["count"], r["mean"], r["std"], r["min"], *(quartile(c, q) for q in quarters[c]), r["max"])
+            if (r := found.get(c)) else (c, 0, *[None] * 7) for c in columns]
+    return df.sparkSession.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "
+                                                 "min double, q25 double, q50 double, q75 double, max double")
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -141,9 +119,9 @@ def density(df: DataFrame, columns: list[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid of ``points`` between min and
     max, with Scott's bandwidth ``s * n^(-1/5)``.
 
-    Each value is joined to its column's grid (bounded by ``points``) and the
-    kernel terms are summed per grid point, so the work is spread over
-    executors and partial sums are combined map-side.
+    Equal values are counted first; each different value is then joined to its
+    column's grid (bounded by ``points``) and the kernel terms, times their
+    count, are summed per grid point with map-side partial sums.
     """
     vals = long_values(df, columns)
     stats = (vals.groupBy("column_name")
@@ -157,8 +135,9 @@ def density(df: DataFrame, columns: list[str], points: int = 200) -> DataFrame:
     z = (F.col("x") - F.col("v")) / F.col("h")
     kern = F.exp(-z * z / 2) / (F.col("h") * math.sqrt(2 * math.pi))
     # The grid holds at most ``points`` rows per column: a bounded broadcast.
-    return (vals.join(F.broadcast(grid), "column_name").groupBy("column_name", "k", "x", "n")
-            .agg(F.sum(kern).alias("_sum"))
+    counted = vals.groupBy("column_name", "v").agg(F.count("*").alias("_times"))
+    return (counted.join(F.broadcast(grid), "column_name").groupBy("column_name", "k", "x", "n")
+            .agg(F.sum(kern * F.col("_times")).alias("_sum"))
             .select("column_name", F.col("k").cast("int"), "x", (F.col("_sum") / F.col("n")).alias("density")))
 
 
