@@ -68,11 +68,10 @@ def test_one_class_boundary_flags_outliers(spark):
             for i in range(400)]
     far = [("far1", dt.date(2026, 5, 2), 40.0, 40.0), ("far2", dt.date(2026, 5, 3), -35.0, 30.0)]
     train = spark.createDataFrame(rows, "zone string, date date, a double, b double")
-    model = M.OneClassBoundary(inputCols=["a", "b"], keyCols=["zone", "date"], gamma=0.005, nu=0.05,
-                               landmarks=64, maxIter=5).fit(train)
+    model = M.OneClassBoundary(inputCols=["a", "b"], gamma=0.005, nu=0.05, maxIter=5).fit(train)
     scored = model.transform(train.unionByName(spark.createDataFrame(far, train.schema)))
     share = scored.filter(F.col("zone").startswith("z")).agg(F.avg((F.col("prediction") == -1).cast("double"))).first()[0]
-    assert 0.01 <= share <= 0.10
+    assert share == 0.05
     assert {r["prediction"] for r in scored.filter(F.col("zone").startswith("far")).collect()} == {-1}
     bad = scored.filter((F.col("anomaly_score") < 0) != (F.col("prediction") == -1)).count()
     assert bad == 0

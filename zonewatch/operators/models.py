@@ -4,23 +4,19 @@
   *population* deviation (a zero deviation becomes 1); Spark's own
   ``StandardScaler`` uses the sample deviation.
 * :class:`OneClassBoundary` is a Gaussian-kernel one-class boundary in the
-  spirit of the one-class SVM (Schölkopf et al., 2001): the kernel is
-  approximated by Nyström features over landmark rows picked by key hash
-  (Williams and Seeger, 2001), the primal objective is minimised by
-  sub-gradient steps whose sums are aggregated across executors, and the
-  offset is set so that a share ``nu`` of training rows falls outside.
-  Executors compute features and partial sums in Arrow batches; the driver
-  holds only the landmarks, an ``m x m`` matrix and ``m`` weights.
-* Forest and perceptron classifiers are Spark ML's own; class weights enter
-  the forest as a weight column and the perceptron as replicated rows.
+  spirit of the one-class SVM (Schölkopf et al., 2001): random Fourier
+  features, which depend on no rows, approximate the kernel (Rahimi and
+  Recht, 2007), the primal objective is minimised by sub-gradient steps whose
+  sums are added up across executors, and the offset is the exact order
+  statistic that a share ``nu`` of training rows lies below.
+* The forest is Spark ML's own; the network is in
+  :mod:`zonewatch.operators.network`.  Both take class weights as a column.
 * Metrics are aggregations: confusion counts, the step-rule average
   precision over range-partitioned running sums, log loss.
 """
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -31,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .ranking import running_totals
+from .selection import order_statistics
 
 
 # --------------------------------------------------------------------------- scaling
@@ -91,17 +88,6 @@ def with_weights(df: DataFrame, weights: DataFrame, label: str, out: str = "weig
     return df.join(F.broadcast(weights.select(label, F.col("weight").alias(out))), label, "left")
 
 
-def replicate_by_weight(df: DataFrame, weights: DataFrame, label: str) -> DataFrame:
-    """Rows repeated in proportion to their class weight (lightest class once),
-    for learners without a weight column."""
-    w = weights.select(label, "weight")
-    lightest = F.min("weight").over(Window.partitionBy())
-    reps = w.select(label, F.greatest(F.round(F.col("weight") / lightest), F.lit(1.0)).cast("int").alias("_rep"))
-    return (df.join(F.broadcast(reps), label, "left")
-            .select("*", F.explode(F.array_repeat(F.lit(1), F.col("_rep"))).alias("_copy"))
-            .drop("_rep", "_copy"))
-
-
 def probability_of_one(col: str = "probability"):
     from pyspark.ml.functions import vector_to_array
 
@@ -112,104 +98,87 @@ def probability_of_one(col: str = "probability"):
 
 class _BoundaryParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
-    keyCols = Param(Params._dummy(), "keyCols", "columns whose hash picks landmarks", TypeConverters.toListString)
     gamma = Param(Params._dummy(), "gamma", "Gaussian kernel width", TypeConverters.toFloat)
-    nu = Param(Params._dummy(), "nu", "share of training rows outside", TypeConverters.toFloat)
-    landmarks = Param(Params._dummy(), "landmarks", "number of Nyström landmarks", TypeConverters.toInt)
-    maxIter = Param(Params._dummy(), "maxIter", "sub-gradient steps", TypeConverters.toInt)
+    waves = Param(Params._dummy(), "waves", "random Fourier features that stand for the kernel", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "seed of the random features", TypeConverters.toInt)
 
 
-def _features(pdf, cols, centers, proj, gamma):
-    x = pdf[cols].to_numpy(dtype=float)
-    d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-    return np.exp(-gamma * d2) @ proj
+def fourier_features(x: np.ndarray, gamma: float, waves: int, seed: int) -> np.ndarray:
+    """Features whose inner products approximate ``exp(-gamma * |x - y|^2)``."""
+    rng = np.random.default_rng(seed)
+    frequencies = rng.normal(0, np.sqrt(2 * gamma), (x.shape[1], waves))
+    return np.sqrt(2 / waves) * np.cos(x @ frequencies + rng.uniform(0, 2 * np.pi, waves))
 
 
 class OneClassBoundary(Estimator, _BoundaryParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator of a Gaussian-kernel one-class boundary (see module doc)."""
 
+    nu = Param(Params._dummy(), "nu", "share of training rows outside", TypeConverters.toFloat)
+    maxIter = Param(Params._dummy(), "maxIter", "sub-gradient steps", TypeConverters.toInt)
+
     @keyword_only
-    def __init__(self, inputCols=None, keyCols=None, gamma=0.005, nu=0.05, landmarks=256, maxIter=12):
+    def __init__(self, inputCols=None, gamma=0.005, nu=0.05, waves=1024, maxIter=12, seed=42):
         super().__init__()
-        self._setDefault(gamma=0.005, nu=0.05, landmarks=256, maxIter=12)
+        self._setDefault(gamma=0.005, nu=0.05, waves=1024, maxIter=12, seed=42)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "OneClassBoundaryModel":
         from ..session import ship_package
 
         ship_package(df.sparkSession)
-        cols = self.getOrDefault(self.inputCols)
-        keys = self.getOrDefault(self.keyCols)
-        gamma, nu = self.getOrDefault(self.gamma), self.getOrDefault(self.nu)
-        m = self.getOrDefault(self.landmarks)
-        rows = df.select(*cols).na.drop()
-        picks = (df.select(*cols, F.xxhash64(*keys).alias("_h")).na.drop()
-                 .orderBy("_h").limit(m).collect())
-        centers = np.array([[float(r[c]) for c in cols] for r in picks])
-        kmm = np.exp(-gamma * ((centers[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2))
-        vals, vecs = np.linalg.eigh(kmm)
-        keep = vals > 1e-8 * vals.max()
-        proj = vecs[:, keep] / np.sqrt(vals[keep])
-        dim = proj.shape[1]
-        c_json, p_json = json.dumps(centers.tolist()), json.dumps(proj.tolist())
-        schema = T.StructType([T.StructField("g", T.ArrayType(T.DoubleType())),
-                               T.StructField("k", T.DoubleType()), T.StructField("n", T.DoubleType())])
-
-        def partial(w, rho):
-            w_json = json.dumps(w.tolist())
-
-            def fn(batches):
+        cols, nu = self.getOrDefault(self.inputCols), self.getOrDefault(self.nu)
+        kernel = {p.name: self.getOrDefault(p) for p in (self.gamma, self.waves, self.seed)}
+        waves = kernel["waves"]
+        rows = df.select(*[F.col(c).cast("double") for c in cols]).na.drop().persist()
+
+        def sums(w: np.ndarray, rho: float) -> tuple[np.ndarray, float, float]:
+            """Features summed over the rows that score below ``rho``, their number, and that of all rows."""
+
+            def task(batches):
                 import pandas as pd
 
-                cen, pr, wv = np.array(json.loads(c_json)), np.array(json.loads(p_json)), np.array(json.loads(w_json))
-                g, k, n = np.zeros(pr.shape[1]), 0.0, 0.0
-                for pdf in batches:
-                    if len(pdf) == 0:
-                        continue
-                    phi = _features(pdf, cols, cen, pr, gamma)
-                    score = phi @ wv
-                    out = score < rho
-                    g += phi[out].sum(axis=0)
-                    k += float(out.sum())
-                    n += float(len(pdf))
-                yield pd.DataFrame({"g": [g.tolist()], "k": [k], "n": [n]})
-
-            parts = rows.mapInPandas(fn, schema).collect()
-            g = np.sum([np.array(p["g"]) for p in parts], axis=0) if parts else np.zeros(dim)
-            return g, sum(p["k"] for p in parts), sum(p["n"] for p in parts)
-
-        rows = rows.persist()
-        g, _, n = partial(np.zeros(dim), 1.0)  # every row is below rho = 1: sums all features
-        w = g / max(n, 1.0)
-        rho = self._quantile(rows, cols, centers, proj, gamma, w, nu)
+                total = np.zeros(waves + 2)
+                for batch in batches:
+                    phi = fourier_features(batch.to_numpy(dtype=float), **kernel)
+                    below = phi @ w < rho
+                    total += [*phi[below].sum(axis=0), below.sum(), len(batch)]
+                yield pd.DataFrame({"i": np.arange(waves + 2), "s": total})
+
+            # Tasks' sums are added up by executors; the driver gets one number for each feature.
+            total = np.zeros(waves + 2)
+            for i, s in rows.mapInPandas(task, "i int, s double").groupBy("i").agg(F.sum("s")).collect():
+                total[i] = s
+            return total[:waves], total[waves], max(total[waves + 1], 1.0)
+
+        phi, _, n = sums(np.zeros(waves), 1.0)  # every row scores below 1 without weights
+        w = phi / n
+        rho = self._offset(rows, cols, kernel, w, nu)
         for t in range(1, self.getOrDefault(self.maxIter) + 1):
-            g, k, n = partial(w, rho)
+            phi, below, n = sums(w, rho)
             step = 1.0 / (t + 1.0)
-            w = w - step * (w - g / (nu * max(n, 1.0)))
-            rho = rho - step * (-1.0 + k / (nu * max(n, 1.0)))
-        rho = self._quantile(rows, cols, centers, proj, gamma, w, nu)
+            w = w - step * (w - phi / (nu * n))
+            rho = rho - step * (-1.0 + below / (nu * n))
+        rho = self._offset(rows, cols, kernel, w, nu)
         rows.unpersist()
-        return OneClassBoundaryModel(inputCols=cols, gamma=gamma, centers=c_json, projection=p_json,
-                                     weights=json.dumps(w.tolist()), offset=rho)
+        return OneClassBoundaryModel(inputCols=cols, weights=w.tolist(), offset=rho, **kernel)
 
     @staticmethod
-    def _quantile(rows, cols, centers, proj, gamma, w, nu):
-        """The ``nu`` quantile of the training scores ``w . phi`` (no collect)."""
-        model = OneClassBoundaryModel(inputCols=cols, gamma=gamma, centers=json.dumps(centers.tolist()),
-                                      projection=json.dumps(proj.tolist()), weights=json.dumps(w.tolist()),
-                                      offset=0.0)
-        q = model.transform(rows).agg(F.percentile_approx("anomaly_score", nu, 1_000_000)).first()[0]
-        return float(q) if q is not None else 0.0
+    def _offset(rows: DataFrame, cols: list[str], kernel: dict, w: np.ndarray, nu: float) -> float:
+        """The training score that a share ``nu`` of the rows lies below."""
+        model = OneClassBoundaryModel(inputCols=cols, weights=w.tolist(), offset=0.0, **kernel)
+        scores = model.transform(rows).select(F.lit("").alias("g"), F.col("anomaly_score").alias("v")).persist()
+        n, least, greatest = scores.agg(F.count("v"), F.min("v"), F.max("v")).first()
+        found = order_statistics(scores, {"": (least, greatest)}, {"": {int(nu * n)}}) if n else {}
+        scores.unpersist()
+        return next(iter(found.values()), 0.0)
 
 
 class OneClassBoundaryModel(Model, _BoundaryParams, DefaultParamsReadable, DefaultParamsWritable):
-    centers = Param(Params._dummy(), "centers", "landmarks (JSON)", TypeConverters.toString)
-    projection = Param(Params._dummy(), "projection", "Nyström projection (JSON)", TypeConverters.toString)
-    weights = Param(Params._dummy(), "weights", "boundary weights (JSON)", TypeConverters.toString)
+    weights = Param(Params._dummy(), "weights", "boundary weights", TypeConverters.toListFloat)
     offset = Param(Params._dummy(), "offset", "boundary offset", TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, inputCols=None, gamma=0.005, centers=None, projection=None, weights=None, offset=0.0):
+    def __init__(self, inputCols=None, gamma=0.005, waves=1024, seed=42, weights=None, offset=0.0):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -217,22 +186,16 @@ class OneClassBoundaryModel(Model, _BoundaryParams, DefaultParamsReadable, Defau
         from ..session import ship_package
 
         ship_package(df.sparkSession)
-        cols = self.getOrDefault(self.inputCols)
-        gamma = self.getOrDefault(self.gamma)
-        c_json, p_json, w_json = (self.getOrDefault(self.centers), self.getOrDefault(self.projection),
-                                  self.getOrDefault(self.weights))
-        rho = self.getOrDefault(self.offset)
+        kernel = {p.name: self.getOrDefault(p) for p in (self.gamma, self.waves, self.seed)}
+        w, rho = np.array(self.getOrDefault(self.weights)), self.getOrDefault(self.offset)
 
         @F.pandas_udf(T.DoubleType())
         def score(*series):
             import pandas as pd
 
-            cen, pr, wv = np.array(json.loads(c_json)), np.array(json.loads(p_json)), np.array(json.loads(w_json))
-            pdf = pd.concat(series, axis=1)
-            pdf.columns = cols
-            return pd.Series(_features(pdf, cols, cen, pr, gamma) @ wv - rho)
+            return pd.Series(fourier_features(np.column_stack(series).astype(float), **kernel) @ w - rho)
 
-        out = df.withColumn("anomaly_score", score(*[F.col(c).cast("double") for c in cols]))
+        out = df.withColumn("anomaly_score", score(*[F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)]))
         return out.withColumn("prediction", F.when(F.col("anomaly_score") < 0, -1).otherwise(1).cast("int"))
 
 

@@ -6,13 +6,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import models as M
 from ..operators import series as S
+from ..operators.network import BatchNetwork
 from ..session import work_dir
 from ..sources.sinks import publish_together, read_published
 from .context import Landing
@@ -54,7 +55,7 @@ def score_anomalies(features: DataFrame, gamma: float = 0.005, nu: float = 0.05)
 def fit_boundary(train: DataFrame, gamma: float = 0.005, nu: float = 0.05) -> PipelineModel:
     """Scaler and one-class boundary of the anomaly features."""
     scaler = M.PopulationScaler(inputCols=ANOMALY_FEATURES).fit(train)
-    boundary = M.OneClassBoundary(inputCols=[f"{c}_scaled" for c in ANOMALY_FEATURES], keyCols=["zone", "date"], gamma=gamma, nu=nu)
+    boundary = M.OneClassBoundary(inputCols=[f"{c}_scaled" for c in ANOMALY_FEATURES], gamma=gamma, nu=nu)
     return PipelineModel(stages=[scaler, boundary.fit(scaler.transform(train))])
 
 
@@ -160,11 +161,8 @@ def fit_forest(train: DataFrame, weights: DataFrame, seed: int = 42) -> Pipeline
 
 
 def fit_network(train: DataFrame, weights: DataFrame, seed: int = 42) -> PipelineModel:
-    scaler = M.PopulationScaler(inputCols=RISK_FEATURES).fit(train)
-    mlp = MultilayerPerceptronClassifier(labelCol=LABEL, featuresCol="features", layers=[len(RISK_FEATURES), 16, 8, 2],
-                                         maxIter=30, blockSize=32, seed=seed)
-    rest = Pipeline(stages=[_assembler(), mlp]).fit(scaler.transform(M.replicate_by_weight(train, weights, LABEL)))
-    return PipelineModel(stages=[scaler, *rest.stages])
+    network = BatchNetwork(inputCols=[f"{c}_scaled" for c in RISK_FEATURES], labelCol=LABEL, weightCol="weight", seed=seed)
+    return Pipeline(stages=[M.PopulationScaler(inputCols=RISK_FEATURES), network]).fit(M.with_weights(train, weights, LABEL))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -195,7 +193,7 @@ def random_forest_risk(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def neural_risk_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Class-balanced perceptron (16 and 8 hidden units) on the same split, saved with its scaler in ``model_dir``."""
+    """Class-weighted network (16 and 8 hidden units) trained in small batches on the same split, saved with its scaler in ``model_dir``."""
     return _saved_and_scored(spark, data_dir, "keras", model_dir)
 
 
