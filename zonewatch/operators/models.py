@@ -152,7 +152,7 @@ class OneClassBoundary(Estimator, _BoundaryParams, DefaultParamsReadable, Defaul
 
         phi, _, n = sums(np.zeros(waves), 1.0)  # every row scores below 1 without weights
         w = phi / n
-        rho = self._offset(rows, cols, kernel, w, nu)
+        rho = float(w @ w)  # the mean score, to start from
         for t in range(1, self.getOrDefault(self.maxIter) + 1):
             phi, below, n = sums(w, rho)
             step = 1.0 / (t + 1.0)

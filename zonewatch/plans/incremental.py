@@ -73,12 +73,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_update(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge every arrival day that ``state_dir`` does not hold yet, and log what each day changed.
+    """Merge the arrival days that ``state_dir`` does not hold yet, and log what each day changed.
 
     Publishes a new version of these tables together: the long panel, the log with
     one row per arrival day, the quarantine of undated lines, the risk predictions
-    and the served snapshot.  A day counts as merged once it is in the log, so run
-    the job when the day's deliveries are complete.  With no new day nothing changes.
+    and the served snapshot.  The last logged day is merged and logged again, since
+    more of its lines may have arrived after that run; ``panel_before_last_day``
+    keeps the panel that its log row is worked out from.
     """
     state_dir = state_dir or work_dir(spark, "daily-update")
     land = Landing(spark, data_dir)
@@ -86,20 +87,27 @@ def incremental_update(spark: SparkSession, data_dir: str, state_dir: str | None
     lines = land.sitrep.filter(F.col("received_at").isNotNull())
     state = log = quarantine = None
     if is_published(spark, state_dir):
-        state, log, quarantine = (read_published(spark, state_dir, t) for t in ("long_panel", "update_log", "quarantine"))
-        last = log.agg(F.max("run_day")).first()[0]
-        arrived = arrived.filter(F.col("run_day") > F.lit(last))
+        log, quarantine = (read_published(spark, state_dir, t) for t in ("update_log", "quarantine"))
+        last = F.lit(log.agg(F.max("run_day")).first()[0])
+        arrived, lines = arrived.filter(F.col("run_day") >= last), lines.filter(I.arrival_day() >= last)
         if arrived.isEmpty():
             return log.select(*LOG_COLUMNS)
-        lines = lines.filter(I.arrival_day() > F.lit(last))
+        if arrived.filter(F.col("run_day") == last).isEmpty():  # its lines have left the landing table
+            state = read_published(spark, state_dir, "long_panel")
+        else:
+            state, log = read_published(spark, state_dir, "panel_before_last_day"), log.filter(F.col("run_day") < last)
+    newest = F.lit(arrived.agg(F.max("run_day")).first()[0])
     changes = I.daily_changes(state, lines, arrived).select(*LOG_COLUMNS)
     undated = P.undated_rows(lines)
+    earlier = lines.filter(I.arrival_day() < newest)
+    before = I.winners(earlier) if state is None else I.merge(state, earlier)
     # Predictions and snapshot read the panel several times, so it is merged once.
-    merged = (I.winners(lines) if state is None else I.merge(state, lines)).persist()
+    merged = I.merge(before, lines.filter(I.arrival_day() == newest)).persist()
     land.panel = I.panel_from_state(merged)
     risk = latest_risk(land, work_dir(spark, "risk-models")).persist()
     publish_together({
         "long_panel": merged,
+        "panel_before_last_day": before,
         "update_log": changes if log is None else log.unionByName(changes),
         "quarantine": undated if quarantine is None else quarantine.unionByName(undated).dropDuplicates(["path", "line_no"]),
         "risk_predictions": risk,
