@@ -285,6 +285,21 @@ def test_licences(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_short_licence_notices(spark):
+    notices = {"SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "MIT licensed": "MIT",
+               "License: Apache 2.0": "Apache-2.0", '"license": "BSD-3-Clause",': "BSD-3-Clause", "The licence is ISC.": "ISC",
+               "It is released under the Apache 2.0 license": "Apache-2.0", "Distributed under GNU GPL v3.": "GPL-3.0",
+               "under the terms of the GNU General Public License v3": "GPL-3.0", "Licensed under LGPL 2.1": "LGPL-2.1",
+               "Available under the GNU Affero General Public License, version 3": "AGPL-3.0", "License: MIT-0": "MIT-0"}
+    mentions = ["The MIT License is short.", "Compare GPLv3 with Apache 2.0.", "She left MIT, licensed to teach.", "the license MIT students wrote",
+                "Their driving license: none", "released under MIT supervision", "The terms of the licence are long."]
+    rows = [(i, text + tail, "x", i) for i, text in enumerate([*notices, *mentions]) for tail in ("", " word" * 50_000)]
+    got = licences.find_licences(spark.createDataFrame(rows + rows[:1], "doc_id long, text string, licences string, sentence_ids long")).collect()
+    assert len(got) == len(rows) + 1
+    expected = [[name] for name in notices.values()] + [[]] * len(mentions)
+    assert {(r["doc_id"], *r["licences"]) for r in got} == {(i, *names) for i, names in enumerate(expected)}
+
+
 def test_licences_in_wrapped_comments(spark):
     known = licences.LICENCE_TEXTS
     gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as "

@@ -66,24 +66,42 @@ LICENCE_MARKS = {
     **{f"CC-{k}-3.0": [f"Creative Commons {name.replace('NoDerivatives', 'NoDerivs')} 3.0 {rest}" for rest in ("License", "Unported")]
        for k, name in CREATIVE_COMMONS.items()},
 }
-#: Names by which one-sentence notices call a licence.
+#: Names that one-sentence notices give to licences, besides their short identifiers.
 LICENCE_NAMES = {
-    "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC0-1.0": ["CC0 1.0"],
-    **{f"CC-{k}-4.0": [f"CC {k} 4.0"] for k in CREATIVE_COMMONS},
+    "MIT": ["MIT License", "MIT Licence"],
+    "MIT-0": ["MIT No Attribution"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2", "ALv2"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "BSD-2-Clause": ["2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["3-Clause BSD", "New BSD", "Modified BSD"],
+    "CC0-1.0": ["CC0"],
+    **{licence: [f"{name} {before}{version}" for before in ("version ", "v", "v. ", "") for name in (
+                    f"GNU {kind} Public License", f"GNU {licence.split('-')[0]}", licence.split("-")[0])]
+                + [f"{gnu}{licence.split('-')[0]}v{version}" for gnu in ("GNU ", "")]
+       for licence, (kind, version, _) in GNU.items()},
 }
-NOTICES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under",
-           "This file is licensed under", "This software is released under")
+#: What comes before a licence's name in a notice.
+NOTICES = ("Licensed under", "Released under", "Distributed under", "Available under", "Terms of")
+#: What comes before its name or identifier in a tag; ``License:`` is read as ``License is``.
+TAGS = ("SPDX-License-Identifier", "License is")
+
+
+#: Punctuation that tells a notice from a mention, put in words before it is lost: a field
+#: name with its colon, and ``licensed`` right after a name.  Both apply to lower-case text.
+SPOKEN = {"licen[sc]e[\"']?(?: *:| is )": "license is ", "(?<=[a-z0-9])[ -]licensed(?! under)": " as licence"}
+#: The article, which notices use or leave out.
+ARTICLE = " the(?= )"
 
 
 def _normal(sentence: str) -> str:
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    words = sentence.lower()
+    for pattern, spoken in SPOKEN.items():
+        words = re.sub(pattern, spoken, words)
+    return re.sub(ARTICLE, "", f" {re.sub('[^a-z0-9]+', ' ', words)} ").strip()
 
 
 def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
@@ -95,9 +113,13 @@ def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
     for licence, marks in LICENCE_MARKS.items():
         for i, mark in enumerate(marks, 1):
             rules.append((licence, [ids.setdefault(_normal(mark), f"{licence}:mark{i}")]))
-    for licence, names in LICENCE_NAMES.items():
-        for notice, name in product(NOTICES, names):
-            ids.setdefault(_normal(f"{notice} {name}"), f"{licence}:notice")
+    for licence in sorted({licence for licence, _ in rules} | set(LICENCE_NAMES)):
+        names = LICENCE_NAMES.get(licence, [])
+        # A short identifier is also an ordinary word at times, unless it has a version.
+        in_notices = [*names, licence] if licence[-1].isdigit() else names
+        notices = [*product(NOTICES, in_notices), *product(TAGS, [*names, licence]), *product([*names, licence], ["licensed"])]
+        for before, after in notices:
+            ids.setdefault(_normal(f"{before} {after}"), f"{licence}:notice")
         rules.append((licence, [f"{licence}:notice"]))
     return ids, rules
 
@@ -118,12 +140,16 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     ``sentence_ids`` are the recognised sentences in the order of the text,
     ``licences`` the licences whose sentences follow each other among them,
-    sorted.  Both are empty for null and empty texts.
+    sorted.  Both are empty for null and empty texts.  Repeated rows each get their
+    result.  Of several licences in one tag, the first is recognised.
     """
     ids, rules = known_sentences()
     lookup = F.create_map(*(F.lit(x) for sentence, i in ids.items() for x in (f" {sentence}", i)))
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), "[^a-z0-9]+", " "))
-    words = F.regexp_replace(words, "^ +", " ")
+    text = F.lower(F.coalesce("text", F.lit("")))
+    for pattern, spoken in SPOKEN.items():
+        text = F.regexp_replace(text, pattern, spoken)
+    words = F.concat(F.lit(" "), F.regexp_replace(text, "[^a-z0-9]+", " "), F.lit(" "))
+    words = F.regexp_replace(F.regexp_replace(words, "^ +", " "), ARTICLE, "")
     found = F.transform(F.regexp_extract_all(words, F.lit(_any_of([s.split() for s in ids])), F.lit(0)),
                         lambda s: F.element_at(lookup, s))
     by_rule = {"".join(f"|{i}" for i in own): licence for licence, own in rules}
