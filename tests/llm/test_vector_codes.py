@@ -76,6 +76,23 @@ def test_codes_equal_plain_rounds(spark):
     assert {r["vec_id"]: tuple(r)[1:] for r in vector_codes.code_report(few).collect()} == wanted
 
 
+def test_codes_of_vectors_far_out(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, [float(np.float32(x)) for x in rng.normal(0, 0.2, 16)], i % 3) for i in range(200)]
+    for i, size in ((3, 3e4), (60, 9e4), (61, 9.1e4), (90, 1e30), (91, -1e30), (120, 5e7)):
+        rows[i] = (i, [float(np.float32(size + j)) for j in range(16)], 2)
+    for i in range(150, 190):
+        rows[i] = (i, [float(np.float32(x)) for x in rng.normal(2e5, 50, 16)], 1)
+    wanted = plain_codes(rows, 8, 16, 6)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    for parts in (1, 7):
+        found = vector_codes.code_report(table.repartition(parts))
+        assert {"error": "bigint", "label_error": "bigint"}.items() <= dict(found.dtypes).items()
+        most = 2 ** 63 - 1
+        assert ({r["vec_id"]: tuple(r)[1:] for r in found.collect()}
+                == {i: (code, min(error, most), min(total, most), digest) for i, (code, error, total, digest) in wanted.items()})
+
+
 def test_odd_tables(spark):
     schema = "vec_id long, embedding array<double>, label int, code int, rows string"
     assert vector_codes.code_report(spark.createDataFrame([], schema)).count() == 0

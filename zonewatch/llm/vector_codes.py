@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 from zonewatch.llm.common import map_batches, stored
+from zonewatch.llm.far_points import FarPoints, whole
 from zonewatch.llm.metric_tree import MetricTree
 
 TREE = ("points", "order", "nodes")
+#: Points within this distance of zero are kept in trees, whose sums and squared distances fit 64 bits.
+REACH = 2.0 ** 28
+#: Sums are added up in digits of this many bits, so that they can have any size.
+DIGIT = 40
+MOST = 2 ** 63 - 1
 
 
 def whole_vectors(table: DataFrame, vector: str) -> DataFrame:
@@ -29,17 +35,23 @@ def whole_vectors(table: DataFrame, vector: str) -> DataFrame:
 
 
 def whole_numbers(values: np.ndarray, width: int, parts: int, scale: int) -> np.ndarray:
-    """Vectors as integers ``floor(scale * x)``, shaped (vectors, parts, part width).
+    """Vectors as whole numbers ``floor(scale * x)`` in doubles, shaped (vectors, parts, part width).
 
-    Zeros fill the last part if the width can't be divided.  Components are
-    held within ``2**28 / sqrt(part width)``, so that squared distances are exact.
+    Zeros fill the last part if the width can't be divided.
     """
     each = -(-width // parts)
-    most = int(2 ** 28 / each ** 0.5)
-    found = np.clip(np.floor(values.astype(float) * scale), -most, most).astype(np.int32).reshape(-1, width)
+    with np.errstate(over="ignore"):
+        found = np.nan_to_num(np.floor(values.astype(float) * scale)).reshape(-1, width)
     return np.pad(found, ((0, 0), (0, each * parts - width))).reshape(-1, parts, each)
 
 
+def _points(numbers: np.ndarray) -> MetricTree | FarPoints:
+    """A tree over the points, or the plain points if one is out of reach."""
+    if np.abs(numbers).max() * numbers.shape[1] ** 0.5 > REACH:
+        return FarPoints(numbers)
+    return MetricTree.build(numbers.astype(np.int32))
+
+
 def _stored_trees(table: DataFrame, vector: str, width: int, parts: int, scale: int, block: int) -> DataFrame:
     """Blocks of up to ``block`` rows: the other columns as ``rows``, and a tree for each part."""
     others = [c for c in table.columns if c != vector]
@@ -49,8 +61,8 @@ def _stored_trees(table: DataFrame, vector: str, width: int, parts: int, scale:
         rows = pa.StructArray.from_arrays([whole.column(i).combine_chunks() for i in range(len(others))], others)
         values = whole.column(len(others)).combine_chunks().flatten().to_numpy(zero_copy_only=False)
         numbers = whole_numbers(values, width, parts, scale)
-        trees = [MetricTree.build(numbers[:, i]) for i in range(parts)]
-        packed = pa.StructArray.from_arrays([pa.array([getattr(t, c).tobytes() for t in trees]) for c in TREE], TREE)
+        trees = [_points(numbers[:, i]) for i in range(parts)]
+        packed = pa.StructArray.from_arrays([pa.array([getattr(t, c).tobytes() if hasattr(t, c) else None for t in trees]) for c in TREE], TREE)
         return pa.record_batch([pa.ListArray.from_arrays([0, len(x)], x) for x in (rows, packed)], ["rows", "trees"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,34 +84,59 @@ def _stored_trees(table: DataFrame, vector: str, width: int, parts: int, scale:
     return stored(map_batches(table.select(*others, vector), blocks, schema), "vector-trees")
 
 
-def _trees(packed: list[dict], each: int) -> list[MetricTree]:
+def _trees(packed: list[dict], each: int) -> list[MetricTree | FarPoints]:
     kind = MetricTree.node_type(each)
-    return [MetricTree(np.frombuffer(t["points"], "i4").reshape(-1, each), np.frombuffer(t["order"], "i4"),
+    return [FarPoints(np.frombuffer(t["points"], "f8").reshape(-1, each)) if t["nodes"] is None else
+            MetricTree(np.frombuffer(t["points"], "i4").reshape(-1, each), np.frombuffer(t["order"], "i4"),
                        np.frombuffer(t["nodes"], kind)) for t in packed]
 
 
+def _rivals(points: MetricTree | FarPoints, entries: np.ndarray) -> tuple[MetricTree | FarPoints, np.ndarray, np.ndarray]:
+    """The points, and numbers and components of the entries that can be nearest to one of them."""
+    everyone = np.arange(len(entries))
+    if isinstance(points, FarPoints):
+        return points, everyone, entries
+    with np.errstate(over="ignore"):
+        length = np.sqrt((entries.astype(float) ** 2).sum(1))
+    if length.min() > REACH:
+        return FarPoints(points.points[np.argsort(points.order)].astype(float)), everyone, entries
+    # All points lie within reach of zero, so an entry beyond this is farther from each than the innermost one.
+    near = np.flatnonzero(length <= length.min() + 2.001 * REACH)
+    return points, near, entries[near].astype(np.int64)
+
+
+def _digits(number: int) -> Iterator[tuple[int, int]]:
+    """Place and value of the digits other than 0, each with the number's sign."""
+    sign, rest, place = (-1 if number < 0 else 1), abs(number), 0
+    while rest:
+        rest, digit = divmod(rest, 2 ** DIGIT)
+        if digit:
+            yield place, sign * digit
+        place += 1
+
+
 def _improved(blocks: DataFrame, books: np.ndarray) -> np.ndarray:
     """Every entry replaced by the mean of the parts nearest to it, rounded down; unused entries stay."""
     parts, entries, each = books.shape
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals = np.zeros((parts, entries), np.int64), np.zeros(books.shape, np.int64)
+        totals = np.zeros((parts, entries, each + 1), object)  # the last one counts
         for batch in batches:
             for packed in batch.column(0):
-                for i, tree in enumerate(_trees(packed.as_py(), each)):
-                    n, total = tree.sums(books[i])
-                    counts[i] += n
-                    totals[i] += total
-        part, entry = np.nonzero(counts)
-        columns = [part, entry, counts[part, entry], *totals[part, entry].T]
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)
-
-    names = ["part", "entry", "n", *(f"x{i}" for i in range(each))]
+                for i, points in enumerate(_trees(packed.as_py(), each)):
+                    points, rivals, own = _rivals(points, books[i])
+                    n, total = points.sums(own)
+                    totals[i, rivals] += np.column_stack([total.astype(object), n.astype(object)])
+        found = [(*at, *digit) for at, total in np.ndenumerate(totals) for digit in _digits(int(total))]
+        yield pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in range(len(names))], names)
+
+    names = ["part", "entry", "position", "place", "digit"]
     found = map_batches(blocks.select("trees"), sums, ", ".join(f"{c} long" for c in names))
-    books = books.copy()
-    for part, entry, n, *total in found.groupBy("part", "entry").agg(*(F.sum(c) for c in names[2:])).collect():  # a row per entry
-        books[part, entry] = np.array(total) // n
-    return books
+    totals = np.zeros((parts, entries, each + 1), object)
+    for *at, place, digit in found.groupBy(*names[:4]).agg(F.sum("digit")).collect():  # a few rows per component
+        totals[tuple(at)] += digit * 2 ** (DIGIT * place)
+    n = totals[..., -1:]
+    return np.where(n > 0, totals[..., :-1] // np.maximum(n, 1), books)
 
 
 def compress(table: DataFrame, key: str = "vec_id", vector: str = "embedding", parts: int = 8, entries: int = 16,
@@ -109,7 +146,7 @@ def compress(table: DataFrame, key: str = "vec_id", vector: str = "embedding", p
     Codebooks start as the parts of the ``entries`` vectors with the least keys
     (equal keys by vector) and are improved ``rounds`` times.  ``code`` has two
     hexadecimal digits a part, so ``entries`` is at most 256.  ``error`` is the
-    squared distance to the coded vector.
+    squared distance to the coded vector, ``2**63 - 1`` if it is greater.
 
     Rows without a vector, or with a null, infinite or undefined component, are
     left out, and so are vectors of another width than the first.  Repeated rows
@@ -123,7 +160,8 @@ def compress(table: DataFrame, key: str = "vec_id", vector: str = "embedding", p
         return table.sparkSession.createDataFrame([], schema), np.empty((parts, 0, 0), np.int64)
     width = len(first[0])
     start = np.array([v for v in first if len(v) == width])
-    books = whole_numbers(start, width, parts, scale).transpose(1, 0, 2).astype(np.int64)
+    books = whole_numbers(start, width, parts, scale).transpose(1, 0, 2)
+    books = whole(books)
     blocks = _stored_trees(table.where(F.size(vector) == width), vector, width, parts, scale, block)
     for _ in range(rounds):
         books = _improved(blocks, books)
@@ -132,10 +170,14 @@ def compress(table: DataFrame, key: str = "vec_id", vector: str = "embedding", p
         for batch in batches:
             for i in range(batch.num_rows):
                 rows = batch.column(0).slice(i, 1).flatten()
-                found = [t.nearest(b) for t, b in zip(_trees(batch.column(1)[i].as_py(), books.shape[2]), books)]
-                numbers = np.stack([f[0] for f in found], 1).astype(np.uint8)
-                code = [n.tobytes().hex() for n in numbers]
-                yield pa.record_batch([*rows.flatten(), pa.array(code), pa.array(sum(f[1] for f in found))], schema.names)
+                numbers, errors = [], 0
+                for points, book in zip(_trees(batch.column(1)[i].as_py(), books.shape[2]), books):
+                    points, rivals, own = _rivals(points, book)
+                    nearest, error = points.nearest(own)
+                    numbers.append(rivals[nearest])
+                    errors += error.astype(object)
+                code = [n.tobytes().hex() for n in np.stack(numbers, 1).astype(np.uint8)]
+                yield pa.record_batch([*rows.flatten(), pa.array(code), pa.array([min(e, MOST) for e in errors], pa.int64())], schema.names)
 
     return map_batches(blocks, codes, schema), books
 
@@ -149,7 +191,7 @@ def code_report(table: DataFrame) -> DataFrame:
     """Code and error of each vector (``vec_id, embedding, label``), the error of all vectors of its label, and the codebooks' digest."""
     found, books = compress(table.select("vec_id", "label", "embedding"))
     found = stored(found, "vector-codes")
-    labels = found.groupBy("label").agg(F.sum("error").cast("double").alias("label_error")).withColumnRenamed("label", "of")
+    total = F.least(F.sum(F.col("error").cast("decimal(38,0)")), F.lit(MOST)).cast("long")
+    labels = found.groupBy("label").agg(total.alias("label_error")).withColumnRenamed("label", "of")
     return (found.join(labels, F.col("label").eqNullSafe(F.col("of")))
-            .select("vec_id", "code", F.col("error").cast("double").alias("error"), "label_error",
-                    F.lit(codebooks_sha256(books)).alias("codebooks_sha256")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codebooks_sha256(books)).alias("codebooks_sha256")))
