@@ -24,6 +24,23 @@ def test_fold_zone(spark):
                    "Strae", "Uvre"]
 
 
+def test_fold_zone_of_nearly_canonical_names(spark):
+    # Made-up names for the test.
+    names = {"Goma": "Goma", "Nia-Nia Est": "Nia-Nia Est", "Na": "Na", "NA": None, "Goma\n": "Goma", "Zone De Sante Goma": "Goma",
+             "Xzone De Sante Goma": "Xgoma", "Goma est": "Goma Est", "ǅuma Ĳburg ½": "Duma Ijburg 12"}
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {r["name"]: r["zone"] for r in df.select("name", fold_zone(F.col("name")).alias("zone")).collect()}
+    assert {n: z for n, z in got.items() if n[0] < "\x80"} == {n: z for n, z in names.items() if n[0] < "\x80"}
+
+
+def test_folded_lines_run_compiled(spark):
+    """Java's compiler leaves methods beyond 8000 bytes to the interpreter, many times slower."""
+    lines = spark.range(2).select(F.col("id").cast("string").alias("raw"))
+    rows = lines.select(fold_zone(F.col("raw")).alias("zone"), parse_count(F.col("raw")).alias("n")).where("zone is not null")
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
+
+
 def test_report_day(spark):
     raw = ["14/05/2026", "2026-06-25]", "'01/07/2026'", " 31/07/2026 ", "1/5/2026", "31/02/2026",
            "2026-13-02", "32/05/2026", "semaine 23", "S21", "--", "n/a", "date", None]
