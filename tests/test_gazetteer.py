@@ -15,3 +15,9 @@ def test_each_gazetteer_finds_its_own_names(spark):
         got = {r["bulletin_id"]: r["affected_zones"] for r in gazetteer_match(texts, table).collect()}
         assert got == {i: sorted({z for z in zones if z.lower() in (t or "").lower()}) for i, t in TEXTS}
 
+
+
+def test_only_places_that_begin_a_name_move(spark, capsys):
+    texts = spark.createDataFrame(TEXTS, "bulletin_id long, text string")
+    gazetteer_match(texts, spark.createDataFrame([("Goma",), ("Kivalu Centre",)], "zone string")).explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out

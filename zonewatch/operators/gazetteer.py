@@ -21,12 +21,14 @@ def gazetteer_match(texts: DataFrame, zones: DataFrame, id_col: str = "bulletin_
     ``id_col`` must be unique.  Null texts name no zone.
     """
     names = (zones.select("zone").where(F.length("zone") > 0).distinct()
-             .withColumn("name", F.lower("zone")).withColumn("start", F.substring("name", 1, BEGINNING)))
+             .withColumn("name", F.lower("zone")).withColumn("start", F.substring("name", 1, BEGINNING))).persist()
     sizes = sorted(r[0] for r in names.select(F.length("start")).distinct().collect())  # BEGINNING at most
     if not sizes:
         return texts.select(id_col, F.array().cast("array<string>").alias(out))
     pieces = [F.regexp_extract_all(F.lower(text_col), F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in sizes]
     places = texts.where(F.col(text_col).isNotNull()).select(id_col, F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("start"))
+    # A text has as many places as letters; the names' short beginnings go to the texts, so that few places move.
+    places = places.join(F.broadcast(names.select("start").distinct()), "start", "left_semi")
     likely = places.join(names, "start").groupBy(id_col).agg(F.collect_list(F.struct("name", "zone")).alias("_likely"))
     named = F.filter("_likely", lambda n: F.lower(text_col).contains(n["name"]))
     found = F.array_sort(F.transform(named, lambda n: n["zone"]))
