@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import bulletin as B
 from ..operators.gazetteer import gazetteer_match as match_zones
+from ..operators.panel import zone_day_rows
 from ..session import work_dir
 from ..sources.sinks import publish_and_read
 from .context import Landing
@@ -52,7 +53,8 @@ def briefing(bulletins: DataFrame, known_zones: DataFrame) -> DataFrame:
 
 
 def _known_zones(land: Landing) -> DataFrame:
-    return land.panel.select("zone")
+    """The panel's zones, without its values."""
+    return zone_day_rows(land.sitrep).select("zone").distinct()
 
 
 def bulletin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
