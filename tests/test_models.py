@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from zonewatch.operators import models as M
@@ -84,3 +85,13 @@ def test_classifiers_are_saved_with_their_scaler(spark, small_dir, tmp_path):
         test = models.labelled(Landing(spark, small_dir)).filter("split = 'test'")
         again = {(r["health_zone"], r["date"]): r["probability"] for r in models.score(saved, test).collect()}
         assert {(r["health_zone"], r["date"]): r["probability"] for r in rows} == again and again
+
+
+def test_forest_scores_after_an_observed_query(spark):
+    rows = [(i, i, float(i), float(i % 7), i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, [*models.RISK_FEATURES, models.LABEL])
+    forest = models.fit_forest(df, M.class_weights(df, models.LABEL))
+    seen = Observation("rows")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 40
+    assert models.score(forest, df).filter("probability between 0 and 1").count() == 40
