@@ -11,6 +11,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -399,3 +400,10 @@ def test_benchmark_passages(spark, docs, texts, empty, block_bytes):
     assert cut[21] == "" and cut[18] == "one" and cut[9] is None and len(cut[0]) < len(texts[0])
     assert decontamination.contamination_report(empty, benchmark).count() == 0
     assert decontamination.contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
+
+
+def test_long_batches_are_compared_in_small_parts():
+    batch = pa.record_batch([pa.array(["word " * 400] * 1000)], ["text"])
+    parts = list(line_runs._by_size([batch]))
+    assert sum(p.num_rows for p in parts) == 1000
+    assert max(p.num_rows for p in parts) * 2000 <= 300_000

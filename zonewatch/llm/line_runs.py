@@ -121,7 +121,7 @@ def windows(texts: list[str | None], min_words: int) -> Windows:
                    mark[head], _hashes(sums, start[head], start[tail] + min_words))
 
 
-def _by_size(batches: Iterator[pa.RecordBatch], room: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def _by_size(batches: Iterator[pa.RecordBatch], room: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``room`` bytes of text, or one longer text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
