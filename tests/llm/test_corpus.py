@@ -402,6 +402,17 @@ def test_benchmark_passages(spark, docs, texts, empty, block_bytes):
     assert decontamination.contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_new_words_are_encoded_together(tokenizers):
+    text = " ".join("".join(random.Random(i).choices("abdeéioİrst", k=7)) for i in range(2000))  # words made up for the test
+    for spaces, path in tokenizers.items():
+        own, calls = PieceTokenizer(path, spaces), []
+        plain = own.plain
+        own.plain = lambda texts: calls.extend(texts) or plain(texts)
+        assert list(own.encode([text.replace("İ", "i")])) == plain([text.replace("İ", "i")])
+        assert len(calls) < 20
+        assert list(own.encode([text])) == plain([text])
+
+
 def test_long_batches_are_compared_in_small_parts():
     batch = pa.record_batch([pa.array(["word " * 400] * 1000)], ["text"])
     parts = list(line_runs._by_size([batch]))

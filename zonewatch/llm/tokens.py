@@ -13,6 +13,8 @@ import os
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
+
 from zonewatch.llm.common import kept_in_stage
 
 #: White space on whose meaning Python and the tokenizers may differ.
@@ -37,6 +39,9 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.spaces = spaces
+        # whether a token starts a word (it holds the space before it) or, in vocabularies of whole words, ends one
+        self.edge = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.edge[[i for t, i in self.tokenizer.get_vocab().items() if (t.startswith("\u0120") if spaces else t.endswith("</w>"))]] = True
         self.limit = limit
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
@@ -73,18 +78,34 @@ class PieceTokenizer:
             word = word.lower()
         return (word, marks) if word != piece else None
 
+    def _words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that are letters alone, many encoded as one text: the ids tell where each word starts."""
+        for start in range(0, len(words), 1024):
+            part = words[start:start + 1024]
+            data = self.plain([" " + " ".join(part)])[0]
+            edge = np.flatnonzero(self.edge[np.frombuffer(data, np.uint32)])
+            at = (4 * (np.append(edge, len(data) // 4) if self.spaces else np.append(0, edge + 1))).tolist()
+            if len(at) == len(part) + 1:
+                yield from [data[a:b] for a, b in zip(at, at[1:])]
+            else:  # a letter that the tokenizer takes for something else
+                yield from self.plain([" " + w if self.spaces else w for w in part])
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces that aren't known yet."""
         if len(self.known) > self.limit // 2:
             self.older, self.known = self.known, {}
         known, older = self.known, self.older
         new = pieces.difference(known)
-        known.update([(p, older[p]) for p in new if p in older])
-        split = {p: parts for p in new if p not in known and (parts := self._parts(p))}
+        known.update([(p, older[p]) for p in new.difference(new.difference(older))])
+        new = new.difference(known)
+        split = {p: parts for p in new if not p.isalpha() and (parts := self._parts(p))}
         new.difference_update(split)
         for parts in split.values():
             new.update(filter(None, parts))
-        written = {p: self._written(p) for p in new if p not in known}
+        new = new.difference(known)
+        words = list(filter(str.isalpha, new))
+        known.update(zip(words, self._words(words)))
+        written = {p: self._written(p) for p in new.difference(words)}
         known.update(dict.fromkeys(written))
         alone = {p: w for p, w in written.items() if w is not None}
         known.update(zip(alone, self.plain(list(alone.values()))))
