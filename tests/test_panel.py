@@ -131,3 +131,11 @@ def test_panel_reads_the_lines_twice_and_joins_by_file_only(spark, small_dir):
     assert plan.count("Relation [") <= 2
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert len(joins) == 1 and "path#" in joins[0] and "zone" not in joins[0]
+
+
+def test_report_lines_are_sent_and_sorted_once(spark):
+    p = "landing/x/insp_sitrep__new_suspected_cases.csv"
+    panel = P.sitrep_panel(FR.parse_sitrep(_lines(spark, [(1, p, 2, "Goma", "2026-05-01", "1", T0)])))
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(zone") == 1
+    assert plan.count("Sort [zone") == 1
