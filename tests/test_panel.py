@@ -3,7 +3,7 @@
 import datetime as dt
 
 from zonewatch.operators import panel as P
-from zonewatch.plans import features, ingest
+from zonewatch.plans import features, ingest, profiles
 from zonewatch.plans.context import Landing
 from zonewatch.sources import attributes as A
 from zonewatch.sources import fragments as FR
@@ -139,3 +139,8 @@ def test_report_lines_are_sent_and_sorted_once(spark):
     plan = panel._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(zone") == 1
     assert plan.count("Sort [zone") == 1
+
+
+def test_plotted_features_read_the_stored_panel(spark, small_dir):
+    files = profiles.plotted_frame(Landing(spark, small_dir)).inputFiles()
+    assert files and not [f for f in files if "sitrep_lines" in f]

@@ -49,6 +49,7 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plotted_frame(land: Landing) -> DataFrame:
+    land.store_panel()
     t = training_frame(land)
     return t.join(S.growth_ratio(land.panel), ["zone", "date"], "left")
 
