@@ -25,6 +25,15 @@ def test_growth_ratio_worked_case(spark):
             assert got[d] is None
 
 
+def test_growth_up_to_a_day_is_that_of_the_whole_series(spark):
+    """Made-up reports with gaps; the last day asked for lies in a gap, and few reports come before it."""
+    rows = [("Lumo", dt.date(2026, 5, d), float(d * d)) for d in (1, 2, 3, 6, 7, 9, 14, 15, 16)]
+    panel = spark.createDataFrame(rows, "zone string, date date, cumulative_suspected_cases double")
+    end = dt.date(2026, 5, 12)
+    got = S.growth_ratio(panel, end=end).orderBy("date").collect()
+    assert got == S.growth_ratio(panel).where(F.col("date") <= F.lit(end)).orderBy("date").collect() and len(got) == 12
+
+
 def test_short_zone_has_no_growth(spark):
     rows = [("Short", dt.date(2026, 5, d), float(d)) for d in range(1, 8)]
     panel = spark.createDataFrame(rows, "zone string, date date, cumulative_suspected_cases double")
