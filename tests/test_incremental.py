@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from zonewatch.operators.panel import without_copies
 from zonewatch.operators import incremental as I
 from zonewatch.operators import panel as P
 from zonewatch.plans.context import Landing
@@ -58,3 +59,12 @@ def test_late_arrivals_brute_force(spark, small_dir):
         assert got[b]["n_lines"] == len(distinct)
         assert got[b]["n_late"] == (sum(1 for r in distinct if r["date"] <= mark) if mark else 0)
         assert got[b]["max_lag_days"] == max((r["received_at"].date() - r["date"]).days for r in distinct)
+
+
+def test_lines_are_brought_together_before_copies_are_removed(spark):
+    """Tasks that read many small lines must not hold them all to find the few copies (made-up rows)."""
+    rows = spark.createDataFrame([("a", 1, 2.0), ("a", 1, 2.0), ("a", 1, None), ("a", 1, None), ("a", 2, 2.0)], "path string, line_no int, value double")
+    once = without_copies(rows, "path", "line_no")
+    assert sorted(map(str, once.collect())) == sorted(map(str, set(rows.collect())))
+    plan = once._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
