@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewatch.llm.common import map_batches, slices, stored
+from zonewatch.llm.common import map_batches, slices, small_batches, stored
 from zonewatch.llm.tokens import piece_tokenizer
 
 END = b"\0\0\0\0"
@@ -113,7 +113,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
     ``capacity`` are cut.  Rows that repeat are packed as often.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer_file, capacity), "packing-pieces")
+    with small_batches(spark):
+        pieces = stored(token_pieces(docs, tokenizer_file, capacity), "packing-pieces")
     counts = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "packing-counts")
     lengths = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # capacity rows at most
     plan = spark.createDataFrame(packing_plan(lengths, capacity), PLAN)
